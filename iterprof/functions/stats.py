@@ -26,54 +26,81 @@ from pyspark.sql import functions as F
 # Relative spread at or below which a series counts as constant.
 CONSTANT_TOLERANCE = 1e-12
 
-_NAN = F.lit(float("nan"))
+
+def _nan() -> Column:
+    return F.lit(float("nan"))
 
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _mean_of(a: Column, n: Column) -> Column:
-    """Mean with one correction pass, which keeps the last bits right when
-    values are large and close together."""
-    rough = F.aggregate(a, F.lit(0.0), lambda z, x: z + x) / n
-    correction = F.aggregate(a, F.lit(0.0), lambda z, x: z + (x - rough)) / n
-    return rough + correction
+def _add(z: Column, x: Column) -> Column:
+    return z + x
 
 
 def series_mean(series: Column | str) -> Column:
     """Arithmetic mean of an ``ARRAY<DOUBLE>``; NaN for an empty array,
-    NULL for a NULL array."""
+    NULL for a NULL array.
+
+    A correction pass over the deviations from the first estimate keeps the
+    last bits right when values are large and close together.
+    """
     a = _as_col(series)
     n = F.size(a).cast("double")
-    return F.when(a.isNull(), F.lit(None).cast("double")).when(
-        F.size(a) == 0, _NAN
-    ).otherwise(_mean_of(a, n))
+
+    def finish(total: Column) -> Column:
+        rough = total / n
+        return rough + F.aggregate(a, F.lit(0.0), lambda z, x: z + (x - rough)) / n
+
+    return (
+        F.when(a.isNull(), F.lit(None).cast("double"))
+        .when(F.size(a) == 0, _nan())
+        .otherwise(F.aggregate(a, F.lit(0.0), _add, finish))
+    )
 
 
 def series_skewness(series: Column | str) -> Column:
     """Bias-corrected sample skewness of an ``ARRAY<DOUBLE>``.
 
     NaN when the array has fewer than three elements or is constant up to
-    ``CONSTANT_TOLERANCE``; NULL for a NULL array.
+    ``CONSTANT_TOLERANCE``; NULL for a NULL array.  Two passes: the first
+    finds the mean, the second sums powers of the deviations from it (with
+    the mean's rounding error folded back in), so no large sums of powers
+    are subtracted from each other.
     """
     a = _as_col(series)
     n = F.size(a).cast("double")
     hi = F.array_max(a)
     lo = F.array_min(a)
     biggest = F.aggregate(a, F.lit(0.0), lambda z, x: F.greatest(z, F.abs(x)))
-    mean = _mean_of(a, n)
 
-    def central(power: int) -> Column:
-        return F.aggregate(a, F.lit(0.0), lambda z, x: z + F.pow(x - mean, power))
+    def moments(total: Column) -> Column:
+        m0 = total / n
+        zero = F.struct(F.lit(0.0).alias("d1"), F.lit(0.0).alias("d2"), F.lit(0.0).alias("d3"))
+
+        def step(z: Column, x: Column) -> Column:
+            d = x - m0
+            return F.struct(
+                (z["d1"] + d).alias("d1"),
+                (z["d2"] + d * d).alias("d2"),
+                (z["d3"] + d * d * d).alias("d3"),
+            )
+
+        def result(z: Column) -> Column:
+            c = z["d1"] / n
+            m2 = z["d2"] - n * c * c
+            m3 = z["d3"] - F.lit(3.0) * c * z["d2"] + F.lit(2.0) * n * c * c * c
+            variance = m2 / (n - 1)
+            return (n / ((n - 1) * (n - 2))) * m3 / F.pow(variance, 1.5)
+
+        return F.aggregate(a, zero, step, result)
 
-    variance = central(2) / (n - 1)
-    g1 = (n / ((n - 1) * (n - 2))) * central(3) / F.pow(variance, 1.5)
     return (
         F.when(a.isNull(), F.lit(None).cast("double"))
-        .when(F.size(a) < 3, _NAN)
-        .when(hi - lo <= F.lit(CONSTANT_TOLERANCE) * biggest, _NAN)
-        .otherwise(g1)
+        .when(F.size(a) < 3, _nan())
+        .when(hi - lo <= F.lit(CONSTANT_TOLERANCE) * biggest, _nan())
+        .otherwise(F.aggregate(a, F.lit(0.0), _add, moments))
     )
 
 

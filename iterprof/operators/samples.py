@@ -160,3 +160,15 @@ def approx_wall_time(
     NULL rather than the sum of the other terms."""
     check_wall_inputs(totals.columns, divisors)
     return totals.withColumn("wall_time", wall_time_expr(divisors))
+
+
+def upsert_by_file(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge reloaded files into a samples table: every path's newest batch
+    replaces all its earlier rows.
+
+    Re-applying a batch changes nothing (its earlier copy is replaced, not
+    added to), and an older batch arriving late never replaces a newer one.
+    """
+    arriving = incoming.select("path", "batch_id").distinct()
+    kept = existing.join(arriving, ["path", "batch_id"], "left_anti")
+    return current_records(kept.unionByName(incoming))
