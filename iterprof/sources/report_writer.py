@@ -47,6 +47,9 @@ def csv_options(sep: str = REPORT_DELIMITER) -> dict[str, str]:
         "quoteAll": "true",
         "nanValue": "NaN",
         "escape": "\\",
+        # Names differing only in blanks are different functions.
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
     }
 
 

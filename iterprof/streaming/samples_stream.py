@@ -1,21 +1,20 @@
 """Keeping sample-derived tables current while report loads stream in.
 
-Loads arrive as a stream of sample rows; all rows of one ``(path,
-batch_id)`` arrive together, but an older batch of a path may arrive after a
-newer one.  Every micro-batch is handled by ``foreachBatch`` against two
+Loads arrive as a stream of sample rows; an older batch of a path may arrive
+after a newer one, and the rows of one batch may be spread over several
+micro-batches.  Every micro-batch is handled by ``foreachBatch`` against two
 tables in a state folder:
 
 * ``log/epoch=<id>/``: what the micro-batch brought (raw rows, or partial
   sums per path, batch and function).  Written with dynamic partition
   overwrite keyed by the micro-batch id, so a micro-batch replayed after a
   restart replaces its own earlier copy instead of adding to it.
-* ``latest/bucket=<b>/``: per path, the newest ``(batch_id, epoch)`` seen,
+* ``latest/bucket=<b>/``: per path, the newest ``batch_id`` seen,
   hash-bucketed by path.  Only the buckets a micro-batch touches are
-  rewritten; a late older batch never wins, and a batch delivered twice
-  counts once (its latest delivery).
+  rewritten, and a late older batch never wins.
 
-The current view is the log restricted to each path's newest batch and
-delivery: a semi join, computed whenever it is read.  Restarts resume from
+The current view is the log restricted to each path's newest batch: a semi
+join, computed whenever it is read.  Restarts resume from
 the stream checkpoint without losing or repeating rows.
 """
 
@@ -60,31 +59,26 @@ def update_latest(batch: DataFrame, state: str, epoch: int) -> None:
     index, rewriting only the buckets it touches."""
     spark = batch.sparkSession
     arrived = (
-        batch.groupBy("path")
-        .agg(F.max("batch_id").alias("batch_id"))
-        .withColumn("epoch", F.lit(epoch).cast("bigint"))
-        .withColumn("bucket", _bucket())
+        batch.groupBy("path").agg(F.max("batch_id").alias("batch_id")).withColumn("bucket", _bucket())
     )
     old = _read(spark, f"{state}/latest")
     if old is not None:
         touched = arrived.select("bucket").distinct()
         old = join_small(old, touched, "bucket", "left_semi")
         arrived = old.unionByName(arrived)
-    newest = arrived.groupBy("bucket", "path").agg(
-        F.max(F.struct("batch_id", "epoch")).alias("v")
-    ).select("bucket", "path", "v.batch_id", "v.epoch")
+    newest = arrived.groupBy("bucket", "path").agg(F.max("batch_id").alias("batch_id"))
     # Materialise before overwriting the buckets it was read from.
     _overwrite_partitions(newest.checkpoint(), f"{state}/latest", ["bucket"])
 
 
 def current_view(spark: SparkSession, state: str) -> DataFrame | None:
-    """The log restricted to every path's newest batch and delivery."""
+    """The log restricted to every path's newest batch."""
     log = _read(spark, f"{state}/log")
     latest = _read(spark, f"{state}/latest")
     if log is None or latest is None:
         return None
-    keys = latest.select("path", "batch_id", "epoch")
-    return join_small(log, keys, ["path", "batch_id", "epoch"], "left_semi")
+    keys = latest.select("path", "batch_id")
+    return join_small(log, keys, ["path", "batch_id"], "left_semi")
 
 
 def _sink(state: str, shape: Callable[[DataFrame], DataFrame], after=None):
