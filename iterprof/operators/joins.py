@@ -2,9 +2,16 @@
 
 Catalogue tables (one row per file, per folder or per run) are small next to
 the sample records, but they grow with the data too.  A side is broadcast
-only after counting that it holds at most ``max_rows`` rows; beyond that the
-join stays a shuffle join, where adaptive execution can still split skewed
-partitions.
+only when its size is bounded:
+
+1. by Spark's plan statistics, which derive from the input files' sizes and
+   never grow through filters, projections or aggregates -- the same bound
+   Spark's own automatic broadcast uses -- when they fall under the
+   session's ``spark.sql.autoBroadcastJoinThreshold``; or else
+2. by counting: at most ``max_rows`` rows.
+
+Beyond both bounds the join stays a shuffle join, where adaptive execution
+can still split skewed partitions.
 """
 
 from __future__ import annotations
@@ -26,11 +33,26 @@ def broadcast_max_rows(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of ``df`` from its optimised plan."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
+
+
+def _threshold_bytes(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    digits = value.strip().lower().rstrip("b")
+    scale = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}.get(digits[-1:], 1)
+    return int(float(digits[:-1] if scale > 1 else digits) * scale)
+
+
 def fits_broadcast(small: DataFrame, max_rows: int | None = None) -> bool:
-    """Count at most ``max_rows + 1`` rows of ``small`` and tell whether it
-    is small enough to broadcast."""
+    """Whether ``small`` is bounded enough to broadcast (see module doc)."""
+    threshold = _threshold_bytes(small)
+    if threshold > 0 and estimated_bytes(small) <= threshold:
+        return True
     bound = broadcast_max_rows(small) if max_rows is None else max_rows
-    return small.limit(bound + 1).count() <= bound
+    return small.count() <= bound
 
 
 def join_small(
@@ -40,7 +62,7 @@ def join_small(
     how: str = "inner",
     max_rows: int | None = None,
 ) -> DataFrame:
-    """``big.join(small, on, how)``, broadcasting ``small`` when its checked
-    row count allows."""
+    """``big.join(small, on, how)``, broadcasting ``small`` when its size is
+    bounded."""
     side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
     return big.join(side, on if isinstance(on, str) else list(on), how)

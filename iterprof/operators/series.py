@@ -21,7 +21,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from iterprof.functions.stats import series_mean, series_skewness, zero_filled
+from iterprof.functions.stats import (
+    padded_mean,
+    padded_skewness,
+    present_moments,
+    series_mean,
+    series_skewness,
+)
 from iterprof.names import GROUP_COLUMNS
 from iterprof.operators.joins import join_small
 
@@ -58,23 +64,67 @@ def function_series(
     with its ``n``.  With ``fill`` absent iterations and NULL or NaN totals
     become 0, otherwise they stay NULL.
     """
-    entries = F.struct(*[F.col(m) for m in metrics])
     grouped = (
-        sized_totals(totals, sizes)
-        .groupBy(*G, *KEY, "n")
-        .agg(
-            F.map_from_entries(
-                F.collect_list(F.struct(F.col("iteration"), entries))
-            ).alias("_by_iteration")
-        )
+        sized_totals(totals, sizes).groupBy(*G, *KEY, "n").agg(_packed_iterations(metrics))
+    )
+    return _dense_arrays(grouped, metrics, fill).select(*G, *KEY, "n", *metrics)
+
+
+def _packed_iterations(metrics: Sequence[str]):
+    entries = F.struct(*[F.col(m) for m in metrics])
+    return F.map_from_entries(F.collect_list(F.struct(F.col("iteration"), entries))).alias(
+        "_by_iteration"
     )
+
+
+def _dense_arrays(grouped: DataFrame, metrics: Sequence[str], fill: bool) -> DataFrame:
+    """Unpack ``_by_iteration`` into one array per metric: one map lookup per
+    iteration for all metrics, then a field pick per metric."""
+    dense = grouped.withColumn(
+        "_dense",
+        F.transform(
+            F.sequence(F.lit(1), F.col("n")),
+            lambda i: F.try_element_at(F.col("_by_iteration"), i),
+        ),
+    ).drop("_by_iteration")
+
     def pick(m: str):
-        return lambda i: F.try_element_at(F.col("_by_iteration"), i)[m]
+        if fill:
+            return lambda e: F.coalesce(F.nanvl(e[m], F.lit(0.0)), F.lit(0.0))
+        return lambda e: e[m]
+
+    return dense.withColumns({m: F.transform("_dense", pick(m)) for m in metrics}).drop("_dense")
 
-    cols = []
+
+def function_summary(
+    totals: DataFrame,
+    sizes: DataFrame,
+    metrics: Sequence[str],
+    series: bool = False,
+) -> DataFrame:
+    """One row per group and function with ``avg_<m>`` and ``skew_<m>`` of
+    every metric over the zero-filled iterations ``1..n``, and with
+    ``series`` also the arrays themselves (as :func:`function_series`).
+
+    The statistics come from code-generated moment aggregates over the
+    iterations where the function is present, corrected for the zeros of
+    the others, in the same single aggregation that packs the arrays.
+    """
+    sized = sized_totals(totals, sizes)
+    aggs = []
+    for m in metrics:
+        x = F.coalesce(F.nanvl(F.col(m), F.lit(0.0)), F.lit(0.0))
+        aggs += present_moments(x, f"_{m}_")
+    if series:
+        aggs.append(_packed_iterations(metrics))
+    grouped = sized.groupBy(*G, *KEY, "n").agg(*aggs)
+    if series:
+        grouped = _dense_arrays(grouped, metrics, fill=True)
+    cols = list(metrics) if series else []
+    for m in metrics:
+        cols.append(padded_mean(f"_{m}_", F.col("n")).alias(f"avg_{m}"))
     for m in metrics:
-        arr = F.transform(F.sequence(F.lit(1), F.col("n")), pick(m))
-        cols.append((zero_filled(arr) if fill else arr).alias(m))
+        cols.append(padded_skewness(f"_{m}_", F.col("n")).alias(f"skew_{m}"))
     return grouped.select(*G, *KEY, "n", *cols)
 
 

@@ -17,9 +17,10 @@ from iterprof.operators.catalog import group_sizes
 from iterprof.operators.joins import join_small
 from iterprof.operators.ranking import top_k
 from iterprof.operators.samples import current_totals, wall_time_expr
-from iterprof.operators.series import function_series, sized_totals, summarize
+from iterprof.operators.series import function_series, function_summary, sized_totals
 from iterprof.plans import common
 from iterprof.plans.common import PREAMBLE_SQL, skew_sql
+from iterprof.sources.report_writer import materialize
 
 G = ["campaign", "query", "test_id"]
 
@@ -65,7 +66,7 @@ def skewed_functions(
     skewness over the iterations, among those averaging more than
     ``min_avg_cpu`` seconds whose skewness is defined."""
     totals, sizes = _cpu_series(spark, root)
-    s = summarize(function_series(totals.where(F.col("function_full").isNotNull()), sizes, ["cpu_time"]), ["cpu_time"])
+    s = function_summary(totals.where(F.col("function_full").isNotNull()), sizes, ["cpu_time"])
     cand = s.where(
         (F.round("avg_cpu_time", RANK_DECIMALS) > F.lit(min_avg_cpu)) & ~F.isnan("skew_cpu_time")
     )
@@ -181,9 +182,8 @@ def compare_tests(spark: SparkSession, root: str) -> DataFrame:
     baseline, so the output grows linearly with the tests.
     """
     totals, sizes = _cpu_series(spark, root)
-    rep = summarize(
-        function_series(totals.where(F.col("function_full").isNotNull()), sizes, ["cpu_time"]),
-        ["cpu_time"],
+    rep = function_summary(
+        totals.where(F.col("function_full").isNotNull()), sizes, ["cpu_time"]
     ).select(*G, "function_full", "avg_cpu_time", "skew_cpu_time")
     tests = sizes.groupBy("campaign", "query").agg(
         F.min("test_id").alias("base_test_id"), F.count("*").alias("tests")
@@ -273,7 +273,7 @@ def cluster_function_series(
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(
         feats.withColumn("first_to_rest", F.log1p(F.least(F.col("first_to_rest"), F.lit(1e6))))
     )
-    vec = vec.checkpoint() if spark.sparkContext.getCheckpointDir() else vec
+    vec = materialize(vec, "series_features")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     return model.transform(vec).select(
         *G,

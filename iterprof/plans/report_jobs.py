@@ -23,12 +23,12 @@ from iterprof.operators.samples import (
     current_totals,
 )
 from iterprof.operators.series import align_iterations as _align
-from iterprof.operators.series import function_series, summarize
+from iterprof.operators.series import function_series, function_summary
 from iterprof.plans import common
 from iterprof.plans.common import PREAMBLE_SQL, skew_sql
 from iterprof.plans.report import profile_report as build_report
 from iterprof.plans.report import to_wide, widest_group
-from iterprof.sources.report_writer import scratch_dir, write_group_files
+from iterprof.sources.report_writer import materialize, scratch_dir, write_group_files
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,9 @@ def profile_report(spark: SparkSession, root: str, out: str | None = None) -> Da
     _check_catalog(files)
     sizes = group_sizes(files)
     metrics = ["cpu_time", *TIER_COLUMNS]
-    report = build_report(samples, files, metrics, sizes=sizes)
+    # Materialised once in the shared checkpoint folder: both the files and
+    # the returned rows read it instead of recomputing the report.
+    report = materialize(build_report(samples, files, metrics, sizes=sizes), "profile_report_rows")
     out = out or scratch_dir(spark, "profile_report")
     write_group_files(to_wide(report, metrics, widest_group(sizes)), out)
     return report.select(
@@ -89,6 +91,7 @@ def profile_report_wall(spark: SparkSession, root: str, out: str | None = None)
     report = build_report(
         samples, files, ["cpu_time", *TIER_COLUMNS], wall_time=True, drop_tiers=True, sizes=sizes
     )
+    report = materialize(report, "profile_report_wall_rows")
     out = out or scratch_dir(spark, "profile_report_wall")
     write_group_files(to_wide(report, ["cpu_time", "wall_time"], widest_group(sizes)), out)
     return report.select(
@@ -103,11 +106,13 @@ def profile_report_wall(spark: SparkSession, root: str, out: str | None = None)
     )
 
 
-def cpu_report(spark: SparkSession, root: str, min_cpu: float | None = None) -> DataFrame:
+def cpu_report(
+    spark: SparkSession, root: str, min_cpu: float | None = None, series: bool = True
+) -> DataFrame:
     """CPU-only report rows: series, mean and skewness, with the function key
     (``nameless_iteration`` included) and ``n``."""
     samples, files = _report_inputs(spark, root)
-    return build_report(samples, files, ["cpu_time"], min_cpu=min_cpu)
+    return build_report(samples, files, ["cpu_time"], min_cpu=min_cpu, series=series)
 
 
 def preview_report(spark: SparkSession, root: str, rows: int = 20) -> DataFrame:
@@ -129,7 +134,7 @@ def profile_report_min_cpu(spark: SparkSession, root: str, threshold: float = 0.
     """The CPU summary with records of ``threshold`` CPU seconds or less
     dropped before summing; ``n`` is unchanged by the filter and only
     functions with a kept record appear."""
-    return cpu_report(spark, root, min_cpu=threshold).select(
+    return cpu_report(spark, root, min_cpu=threshold, series=False).select(
         *KEY, "avg_cpu_time", "skew_cpu_time"
     )
 
@@ -161,20 +166,20 @@ def array_mean(spark: SparkSession, root: str) -> DataFrame:
     """Mean of each function's zero-filled CPU-time series: zeros count, so
     a function seen once at 9 in three iterations has mean 3."""
     totals, sizes, out = _series(spark, root, wall=False)
-    return summarize(function_series(totals, sizes, out), out).select(*KEY, "avg_cpu_time")
+    return function_summary(totals, sizes, out).select(*KEY, "avg_cpu_time")
 
 
 def array_skewness(spark: SparkSession, root: str) -> DataFrame:
     """Sample skewness of each function's zero-filled CPU-time series."""
     totals, sizes, out = _series(spark, root, wall=False)
-    return summarize(function_series(totals, sizes, out), out).select(*KEY, "skew_cpu_time")
+    return function_summary(totals, sizes, out).select(*KEY, "skew_cpu_time")
 
 
 def summarize_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Mean and sample skewness of every metric series of every function:
     CPU time, the five tiers and the wall-time estimate."""
     totals, sizes, out = _series(spark, root, wall=True, tiers=True)
-    s = summarize(function_series(totals, sizes, out), out)
+    s = function_summary(totals, sizes, out)
     cols = []
     for m in out:
         cols += [f"avg_{m}", f"skew_{m}"]
@@ -185,7 +190,7 @@ def function_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per function of each group: mean and sample skewness of CPU time and
     of the wall-time estimate over the iterations."""
     totals, sizes, out = _series(spark, root, wall=True)
-    s = summarize(function_series(totals, sizes, out), out)
+    s = function_summary(totals, sizes, out)
     return s.select(*KEY, "avg_cpu_time", "skew_cpu_time", "avg_wall_time", "skew_wall_time")
 
 

@@ -40,6 +40,19 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/iterprof/{name}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder under the
+    shared checkpoint folder and return it read back.
+
+    Later actions read the table instead of recomputing ``df``, and its
+    lineage is cut; unlike ``checkpoint()`` the plan runs only once.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def csv_options(sep: str = REPORT_DELIMITER) -> dict[str, str]:
     return {
         "sep": sep,

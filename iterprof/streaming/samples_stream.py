@@ -146,14 +146,14 @@ def maintain_profile_report(
     micro-batch only the groups it touched are recomputed from the current
     partial sums and their report partitions replaced."""
     from iterprof.operators.catalog import group_sizes
-    from iterprof.operators.series import function_series, summarize
+    from iterprof.operators.series import function_summary
 
     def refresh(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         touched = batch.select("campaign", "query", "test_id").distinct()
         totals = join_small(function_totals(spark, state), touched, ["campaign", "query", "test_id"], "left_semi")
         sizes = join_small(group_sizes(files), touched, ["campaign", "query", "test_id"], "left_semi")
-        rep = summarize(function_series(totals, sizes, ["cpu_time"]), ["cpu_time"]).select(
+        rep = function_summary(totals, sizes, ["cpu_time"]).select(
             "campaign", "query", "test_id", "function_full", "nameless_iteration",
             "avg_cpu_time", "skew_cpu_time",
         )
