@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from iterprof.functions.stats import series_mean, series_skewness
@@ -385,3 +385,103 @@ SELECT campaign, query, test_id, CAST(n AS INT) AS n, first_cpu, rest_avg_cpu,
 FROM w
 """
 )
+
+
+def _campaign_date(col: str = "campaign"):
+    parts = F.split(F.regexp_extract(col, r"^([0-9]+)_([0-9]+)_([0-9]+)", 0), "_")
+    return F.try_make_timestamp_ntz(
+        parts[0].try_cast("int"), parts[1].try_cast("int"), parts[2].try_cast("int"),
+        F.lit(0), F.lit(0), F.lit(0),
+    ).cast("date")
+
+
+def campaign_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Each named function's mean CPU time per iteration in a campaign next
+    to the previous campaign that ran the same query.
+
+    A campaign's value for a query is the function's CPU time over all
+    iterations of its reported groups (tests) divided by their number of
+    iterations.  Campaigns are ordered by the date in their name, then by
+    name; the first campaign of a query has nothing to compare with.  A
+    function present in only one of the two campaigns counts 0 in the
+    other.  Each campaign meets only its predecessor, so the output grows
+    linearly with campaigns and functions.
+    """
+    totals, sizes = _cpu_series(spark, root)
+    sized = sized_totals(totals.where(F.col("function_full").isNotNull()), sizes)
+    runs = sizes.groupBy("campaign", "query").agg(F.sum("n").alias("iterations"))
+    order = Window.partitionBy("query").orderBy("campaign_date", "campaign")
+    runs = runs.withColumn("campaign_date", _campaign_date()).withColumn(
+        "previous_campaign", F.lag("campaign").over(order)
+    )
+    per_fn = sized.groupBy("campaign", "query", "function_full").agg(F.sum("cpu_time").alias("_cpu"))
+    avg = join_small(per_fn, runs.select("campaign", "query", "iterations"), ["campaign", "query"]).select(
+        "campaign", "query", "function_full", (F.col("_cpu") / F.col("iterations")).alias("avg")
+    )
+    pairs = runs.where(F.col("previous_campaign").isNotNull()).select(
+        "query", "campaign", "campaign_date", "previous_campaign"
+    )
+    here = join_small(avg, pairs, ["campaign", "query"]).select(
+        "query", "campaign", "campaign_date", "previous_campaign", "function_full"
+    )
+    before = join_small(
+        avg.withColumnRenamed("campaign", "previous_campaign"), pairs, ["previous_campaign", "query"]
+    ).select("query", "campaign", "campaign_date", "previous_campaign", "function_full")
+    keys = here.unionByName(before).distinct()
+    cur = avg.withColumnRenamed("avg", "avg_cpu_time")
+    prev = avg.select(
+        F.col("campaign").alias("previous_campaign"),
+        "query",
+        "function_full",
+        F.col("avg").alias("previous_avg_cpu_time"),
+    )
+    j = keys.join(cur, ["campaign", "query", "function_full"], "left").join(
+        prev, ["previous_campaign", "query", "function_full"], "left"
+    )
+    a = F.coalesce("avg_cpu_time", F.lit(0.0))
+    b = F.coalesce("previous_avg_cpu_time", F.lit(0.0))
+    return j.select(
+        "query",
+        "function_full",
+        "campaign",
+        "campaign_date",
+        "previous_campaign",
+        a.alias("avg_cpu_time"),
+        b.alias("previous_avg_cpu_time"),
+        (a - b).alias("change"),
+        F.when(b != 0, a / b).alias("ratio"),
+    )
+
+
+CAMPAIGN_REGRESSIONS_SQL = (
+    PREAMBLE_SQL
+    + """,
+runs AS (
+  SELECT campaign, query, sum(n) AS iterations,
+    make_date(CAST(split_part(campaign, '_', 1) AS INT), CAST(split_part(campaign, '_', 2) AS INT),
+              CAST(split_part(campaign, '_', 3) AS INT)) AS d
+  FROM sizes GROUP BY campaign, query
+),
+ordered AS (
+  SELECT *, lag(campaign) OVER (PARTITION BY query ORDER BY d, campaign) AS prev FROM runs
+),
+fa AS (
+  SELECT t.campaign, t.query, t.function_full, sum(t.c) / max(o.iterations) AS a
+  FROM totals t JOIN sizes s USING (campaign, query, test_id) JOIN ordered o USING (campaign, query)
+  WHERE t.iteration BETWEEN 1 AND s.n AND t.function_full IS NOT NULL
+  GROUP BY t.campaign, t.query, t.function_full
+),
+keys AS (
+  SELECT DISTINCT o.query, o.campaign, o.d, o.prev, x.function_full
+  FROM ordered o JOIN fa x ON x.query = o.query AND (x.campaign = o.campaign OR x.campaign = o.prev)
+  WHERE o.prev IS NOT NULL
+)
+SELECT k.query, k.function_full, k.campaign, k.d AS campaign_date, k.prev AS previous_campaign,
+  coalesce(cur.a, 0) AS avg_cpu_time, coalesce(pr.a, 0) AS previous_avg_cpu_time,
+  coalesce(cur.a, 0) - coalesce(pr.a, 0) AS change,
+  CASE WHEN coalesce(pr.a, 0) <> 0 THEN coalesce(cur.a, 0) / pr.a END AS ratio
+FROM keys k
+LEFT JOIN fa cur ON cur.query = k.query AND cur.campaign = k.campaign AND cur.function_full = k.function_full
+LEFT JOIN fa pr ON pr.query = k.query AND pr.campaign = k.prev AND pr.function_full = k.function_full
+"""
+)

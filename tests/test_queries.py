@@ -32,6 +32,7 @@ CHECKED = [
     (analysis_jobs.iteration_totals, analysis_jobs.ITERATION_TOTALS_SQL),
     (analysis_jobs.campaign_trend, analysis_jobs.CAMPAIGN_TREND_SQL),
     (analysis_jobs.warmup_ratio, analysis_jobs.WARMUP_RATIO_SQL),
+    (analysis_jobs.campaign_regressions, analysis_jobs.CAMPAIGN_REGRESSIONS_SQL),
 ]
 
 
@@ -140,3 +141,27 @@ def test_compare_tests_baseline(spark, sf001):
     for r in df.limit(200).collect():
         assert r.test_id != r.base_test_id
         assert math.isclose(r.diff_cpu_time, r.avg_cpu_time - r.base_avg_cpu_time, abs_tol=1e-12)
+
+
+def test_campaign_regressions_on_made_up_campaigns(spark, workdir):
+    from builders import listing_df, report_path, sample_rows
+
+    a, b, c = "2026_1_5_aaaa0001", "2026_2_9_bbbb0002", "2026_3_1_cccc0003"
+    rows = [
+        {"campaign": a, "query": "q3", "iteration": 1, "function_full": "f()", "cpu_time": 2.0},
+        {"campaign": a, "query": "q3", "iteration": 2, "function_full": "gone()", "cpu_time": 4.0},
+        {"campaign": b, "query": "q3", "test_id": 1, "iteration": 1, "function_full": "f()", "cpu_time": 3.0},
+        {"campaign": b, "query": "q3", "test_id": 2, "iteration": 1, "function_full": "f()", "cpu_time": 5.0},
+        {"campaign": c, "query": "q9", "iteration": 1, "function_full": "f()", "cpu_time": 1.0},
+    ]
+    paths = [report_path(a, "q3", 0, 1), report_path(a, "q3", 0, 2), report_path(b, "q3", 1, 1),
+             report_path(b, "q3", 2, 1), report_path(c, "q9", 0, 1)]
+    root = workdir + "/t"
+    sample_rows(spark, rows).write.parquet(root + "/hotspot_samples.parquet")
+    listing_df(spark, paths).write.parquet(root + "/report_files.parquet")
+    got = {
+        r.function_full: (r.campaign, r.previous_campaign, r.avg_cpu_time, r.previous_avg_cpu_time, r.ratio)
+        for r in analysis_jobs.campaign_regressions(spark, root).collect()
+    }
+    # Campaign a: 2 iterations; campaign b: two tests of one iteration each.
+    assert got == {"f()": (b, a, 4.0, 1.0, 4.0), "gone()": (b, a, 0.0, 2.0, 0.0)}
