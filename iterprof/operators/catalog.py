@@ -2,7 +2,7 @@
 one holds, and which group folders are complete.
 
 Input is a file listing with ``path``, ``length`` and ``modified_at`` (the
-``report_files`` table, or :func:`iterprof.sources.listing.list_export_tree`
+``report_files`` table, or :func:`iterprof.sources.export_tree.list_export_tree`
 over a real directory).  A *group* is one folder ``(campaign, query,
 test_id)``; its iteration count ``n`` is the highest ``it<i>.csv`` it holds.
 Everything here is a grouped aggregate over the listing, so it scales with
@@ -163,9 +163,10 @@ def validate_catalog(files: DataFrame) -> DataFrame:
     return bad.unionByName(dup).unionByName(gaps)
 
 
-def require_valid_catalog(files: DataFrame) -> list[tuple]:
-    """Run :func:`validate_catalog` and return its rows (campaign, query,
-    test_id, problem, detail) sorted, so a report job can print them before
-    any work.  Groups with a gap are later left out by :func:`group_sizes`."""
-    rows = validate_catalog(files).orderBy(*G, "problem", "detail").collect()
-    return [tuple(r) for r in rows]
+def record_catalog_problems(files: DataFrame, out: str) -> int:
+    """Write every problem of :func:`validate_catalog` as a Parquet table at
+    ``out`` and return how many there are.  Report jobs run this before any
+    other work; groups with a gap are then left out by :func:`group_sizes`.
+    The problems go to storage, not to the driver, however many there are."""
+    validate_catalog(files).write.mode("overwrite").parquet(out)
+    return files.sparkSession.read.parquet(out).count()

@@ -1,10 +1,11 @@
 """Top-k rows per group that hold up when one group is huge.
 
-A plain ``row_number()`` over ``partitionBy(group)`` sends every row of a
-group to one task.  Here rows are first ranked within ``(group, bucket)``,
-where the bucket is a hash of a row key, and only the ``k`` best of every
-bucket survive to the final per-group ranking.  The last step therefore sees
-at most ``k * buckets`` rows per group, however large the group is.
+``row_number() over (partitionBy(group).orderBy(...)) <= k`` is planned by
+Spark as a partial group limit on every map task before the shuffle and a
+final one after it (``WindowGroupLimit``), so the per-group sort never sees
+more than ``k`` rows per map task, however large the group is.  The filter
+must sit directly on the ranking for Spark to plan it that way, which is
+what :func:`top_k` writes.
 """
 
 from __future__ import annotations
@@ -14,30 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 32
-
 
 def top_k(
     df: DataFrame,
     group_cols: Sequence[str],
     order: Sequence[Column],
     k: int,
-    bucket_key: str,
     rank_col: str = "rank",
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """The ``k`` first rows of every group in ``order`` (a total order, ties
     broken inside it), numbered ``1..k`` in ``rank_col``."""
-    g = list(group_cols)
-    bucket = F.pmod(F.xxhash64(F.col(bucket_key)), F.lit(buckets))
-    local = Window.partitionBy(*g, "_bucket").orderBy(*order)
-    pre = (
-        df.withColumn("_bucket", bucket)
-        .withColumn("_r", F.row_number().over(local))
-        .where(F.col("_r") <= k)
-        .drop("_r", "_bucket")
-    )
-    final = Window.partitionBy(*g).orderBy(*order)
-    return pre.withColumn(rank_col, F.row_number().over(final).cast("int")).where(
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(
         F.col(rank_col) <= k
     )

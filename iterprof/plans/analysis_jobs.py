@@ -54,7 +54,7 @@ def top_functions(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
         F.when(F.col("_total") != 0, F.col("_sum") / F.col("_total")).alias("share"),
     )
     ranked = top_k(
-        j, G, [F.round("avg_cpu_time", RANK_DECIMALS).desc(), F.col("function_full").asc()], k, "function_full"
+        j, G, [F.round("avg_cpu_time", RANK_DECIMALS).desc(), F.col("function_full").asc()], k
     )
     return ranked.select(*G, "rank", "function_full", "avg_cpu_time", "share")
 
@@ -71,7 +71,7 @@ def skewed_functions(
         (F.round("avg_cpu_time", RANK_DECIMALS) > F.lit(min_avg_cpu)) & ~F.isnan("skew_cpu_time")
     )
     ranked = top_k(
-        cand, G, [F.round("skew_cpu_time", RANK_DECIMALS).desc(), F.col("function_full").asc()], k, "function_full"
+        cand, G, [F.round("skew_cpu_time", RANK_DECIMALS).desc(), F.col("function_full").asc()], k
     )
     return ranked.select(*G, "rank", "function_full", "avg_cpu_time", "skew_cpu_time")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iterprof.names import TIER_COLUMNS
-from iterprof.operators.catalog import group_sizes, require_valid_catalog
+from iterprof.operators.catalog import group_sizes, record_catalog_problems
 from iterprof.operators.samples import (
     approx_wall_time,
     current_totals,
@@ -35,6 +35,9 @@ log = logging.getLogger(__name__)
 G = ["campaign", "query", "test_id"]
 KEY = G + ["function_full", "nameless_iteration"]
 
+# Table of export-tree problems written beside every report.
+PROBLEMS = "_problems"
+
 # Output names of the tier metrics in the report's array columns.
 EFFECTIVE = {c: "effective_" + c[2:] for c in TIER_COLUMNS}
 
@@ -43,30 +46,33 @@ def _report_inputs(spark: SparkSession, root: str):
     return common.samples(spark, root), common.files(spark, root)
 
 
-def _check_catalog(files: DataFrame) -> list[tuple]:
-    problems = require_valid_catalog(files)
-    for p in problems:
-        log.warning("export tree problem: %s", p)
-    return problems
+def _check_catalog(files: DataFrame, out: str) -> int:
+    """Record the export tree's problems in ``out/_problems`` and log how
+    many there are."""
+    count = record_catalog_problems(files, f"{out}/{PROBLEMS}")
+    if count:
+        log.warning("export tree has %d problems, listed in %s/%s", count, out, PROBLEMS)
+    return count
 
 
 def profile_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The main job: per group, one row per function with CPU time and its
     five tiers per iteration (arrays), their means and sample skewness.
 
-    Checks the file catalogue first and logs every gap and bad name, then
-    writes one headed ``|||``-delimited wide file per group below ``out``
+    Checks the file catalogue first and records every gap, repeated
+    iteration and bad name in ``out/_problems``, then writes one headed
+    ``|||``-delimited wide file per group below ``out``
     (a fresh folder under the session's checkpoint directory by default),
     replacing only those groups' earlier output.
     """
     samples, files = _report_inputs(spark, root)
-    _check_catalog(files)
+    out = out or scratch_dir(spark, "profile_report")
+    _check_catalog(files, out)
     sizes = group_sizes(files)
     metrics = ["cpu_time", *TIER_COLUMNS]
     # Materialised once in the shared checkpoint folder: both the files and
     # the returned rows read it instead of recomputing the report.
     report = materialize(build_report(samples, files, metrics, sizes=sizes), "profile_report_rows")
-    out = out or scratch_dir(spark, "profile_report")
     write_group_files(to_wide(report, metrics, widest_group(sizes)), out)
     return report.select(
         *G,
@@ -86,13 +92,13 @@ def profile_report_wall(spark: SparkSession, root: str, out: str | None = None)
     job if a tier needed for wall time is missing; writes one wide file per
     group with columns sorted by name."""
     samples, files = _report_inputs(spark, root)
-    _check_catalog(files)
+    out = out or scratch_dir(spark, "profile_report_wall")
+    _check_catalog(files, out)
     sizes = group_sizes(files)
     report = build_report(
         samples, files, ["cpu_time", *TIER_COLUMNS], wall_time=True, drop_tiers=True, sizes=sizes
     )
     report = materialize(report, "profile_report_wall_rows")
-    out = out or scratch_dir(spark, "profile_report_wall")
     write_group_files(to_wide(report, ["cpu_time", "wall_time"], widest_group(sizes)), out)
     return report.select(
         *G,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from iterprof.operators import runs as R
 from iterprof.plans import common
+from iterprof.sources.report_writer import scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -55,17 +56,24 @@ def export_plan(
     pattern: str = DEFAULT_PATTERN,
     include: str | None = DEFAULT_INCLUDE,
     exclude: str | None = DEFAULT_EXCLUDE,
+    out: str | None = None,
 ) -> DataFrame:
-    """Export targets of the runs chosen by pattern and query lists.  Runs
-    skipped for an unparsable name and target paths planned by two runs are
-    logged."""
+    """Export targets of the runs chosen by pattern and query lists.
+
+    Runs skipped for an unparsable name and target paths planned by two runs
+    are written as the tables ``out/skipped_runs`` and
+    ``out/shared_targets`` (``out`` defaults to a fresh folder under the
+    checkpoint directory) and their counts logged.
+    """
     plan = R.export_plan(
         common.runs(spark, root), common.query_filters(spark, root), pattern, include, exclude
     )
-    for r in plan.skipped.collect():
-        log.warning("run %s skipped, unparsable name %r", r.run_id, r.run_name)
-    for r in plan.shared_targets.collect():
-        log.warning("target %s planned by runs %s", r.target_path, list(r.run_ids))
+    out = out or scratch_dir(spark, "export_plan")
+    for name, df in (("skipped_runs", plan.skipped), ("shared_targets", plan.shared_targets)):
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        count = spark.read.parquet(f"{out}/{name}").count()
+        if count:
+            log.warning("export plan: %d %s, listed in %s/%s", count, name, out, name)
     return plan.targets
 
 
