@@ -5,10 +5,12 @@ after a newer one, and the rows of one batch may be spread over several
 micro-batches.  Every micro-batch is handled by ``foreachBatch`` against two
 tables in a state folder:
 
-* ``log/epoch=<id>/``: what the micro-batch brought (raw rows, or partial
-  sums per path, batch and function).  Written with dynamic partition
-  overwrite keyed by the micro-batch id, so a micro-batch replayed after a
-  restart replaces its own earlier copy instead of adding to it.
+* ``log/campaign=<c>/query=<q>/epoch=<id>/``: what the micro-batch brought
+  for that query (raw rows, or partial sums per path, batch and function).
+  Written with dynamic partition overwrite keyed by the micro-batch id, so
+  a micro-batch replayed after a restart replaces its own earlier copy
+  instead of adding to it; refreshing one query's results reads only that
+  query's folders.
 * ``latest/bucket=<b>/``: per path, the newest ``batch_id`` seen,
   hash-bucketed by path.  Only the buckets a micro-batch touches are
   rewritten, and a late older batch never wins.
@@ -24,12 +26,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from iterprof.names import METRIC_COLUMNS
 from iterprof.operators.joins import join_small
 from iterprof.operators.samples import TOTAL_KEYS
+from iterprof.sources.report_writer import materialize
 
 LATEST_BUCKETS = 64
 
@@ -48,10 +52,17 @@ def _overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """A state table, with folder-name columns typed as written: campaign
+    and query labels stay text whatever they look like."""
     try:
-        return spark.read.parquet(path)
+        found = spark.read.parquet(path).schema
     except AnalysisException:
         return None
+    fields = [
+        T.StructField(f.name, T.StringType(), True) if f.name in ("campaign", "query") else f
+        for f in found.fields
+    ]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
 def update_latest(batch: DataFrame, state: str, epoch: int) -> None:
@@ -68,7 +79,7 @@ def update_latest(batch: DataFrame, state: str, epoch: int) -> None:
         arrived = old.unionByName(arrived)
     newest = arrived.groupBy("bucket", "path").agg(F.max("batch_id").alias("batch_id"))
     # Materialise before overwriting the buckets it was read from.
-    _overwrite_partitions(newest.checkpoint(), f"{state}/latest", ["bucket"])
+    _overwrite_partitions(materialize(newest, "stream_latest"), f"{state}/latest", ["bucket"])
 
 
 def current_view(spark: SparkSession, state: str) -> DataFrame | None:
@@ -86,7 +97,7 @@ def _sink(state: str, shape: Callable[[DataFrame], DataFrame], after=None):
         if batch.isEmpty():
             return
         logged = shape(batch).withColumn("epoch", F.lit(epoch).cast("bigint"))
-        _overwrite_partitions(logged, f"{state}/log", ["epoch"])
+        _overwrite_partitions(logged, f"{state}/log", ["campaign", "query", "epoch"])
         update_latest(batch, state, epoch)
         if after is not None:
             after(batch, epoch)
@@ -163,7 +174,8 @@ def maintain_profile_report(
 
 
 def profile_report(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(f"{state}/report").select(
+    """The streamed report as it stands: mean and skewness per function."""
+    return _read(spark, f"{state}/report").select(
         "campaign",
         "query",
         F.col("test_id").cast("int").alias("test_id"),
