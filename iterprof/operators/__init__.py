@@ -1,0 +1,2 @@
+"""DataFrame operators: export catalogue, current records and totals,
+iteration series, run catalogue, size-checked joins and top-k."""

@@ -1,0 +1,2 @@
+"""The jobs: functions of ``(spark, root)`` over a folder of profile tables,
+plus the report builder they share."""

@@ -1,0 +1,2 @@
+"""Structured Streaming upkeep of current samples, per-function totals, the
+report and report-file arrivals."""
