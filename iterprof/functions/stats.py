@@ -110,31 +110,27 @@ def zero_filled(series: Column | str) -> Column:
     return F.transform(a, lambda x: F.coalesce(F.nanvl(x, F.lit(0.0)), F.lit(0.0)))
 
 
-# Series kept long: one row per iteration where the series is non-zero.
+# Series kept long: one row per iteration where the function is present.
 #
-# A series of length n often has values on only some iterations; the others
-# are zeros.  Its moments are then those of the present values, computed by
-# Spark's streaming central-moment aggregates (code-generated, merged across
-# partial aggregates without loss of precision), combined with a block of
-# zeros by the pairwise update of Chan, Golub and LeVeque:
+# A series of length n has values on k <= n iterations and zeros on the
+# others.  With the padded mean m = sum(x) / n known on every present row
+# (a window sum over the function's rows), the exact central sums are the
+# sums over the present rows plus the zeros' share:
 #
-#   d  = 0 - mean_a,  n = n_a + n_b
-#   M2 = M2_a + d^2 n_a n_b / n
-#   M3 = M3_a + d^3 n_a n_b (n_a - n_b) / n^2 - 3 d n_b M2_a / n
-#
-# where a holds the present values and b the n_b zeros (whose own M2, M3
-# are 0).
+#   M2 = sum((x - m)^2) + (n - k) m^2
+#   M3 = sum((x - m)^3) - (n - k) m^3
 
 
-def present_moments(x: Column, prefix: str) -> list[Column]:
-    """Aggregates over the present values of a series, named ``prefix*``;
-    with :func:`padded_mean` and :func:`padded_skewness` they give the
+def deviation_sums(x: Column, mean: Column, prefix: str) -> list[Column]:
+    """Aggregates over the present values ``x`` of a series whose padded
+    mean ``mean`` is known on every row, named ``prefix*``; with
+    :func:`padded_mean` and :func:`padded_skewness` they give the
     statistics of the series padded with zeros."""
+    d = x - mean
     return [
-        F.count(F.lit(1)).alias(prefix + "k"),
-        F.sum(x).alias(prefix + "sum"),
-        F.var_pop(x).alias(prefix + "var"),
-        F.skewness(x).alias(prefix + "g1"),
+        F.max(mean).alias(prefix + "mean"),
+        F.sum(d * d).alias(prefix + "d2"),
+        F.sum(d * d * d).alias(prefix + "d3"),
         F.max(x).alias(prefix + "max"),
         F.min(x).alias(prefix + "min"),
         F.max(F.abs(x)).alias(prefix + "absmax"),
@@ -142,33 +138,25 @@ def present_moments(x: Column, prefix: str) -> list[Column]:
 
 
 def padded_mean(prefix: str, n: Column) -> Column:
-    """Mean of the series of length ``n`` (zeros where no value is present);
-    NaN when ``n`` is 0."""
-    n = n.cast("double")
-    return F.when(n == 0, _nan()).otherwise(F.col(prefix + "sum") / n)
+    """Mean of the series of length ``n``; NaN when ``n`` is 0."""
+    return F.when(n == 0, _nan()).otherwise(F.col(prefix + "mean"))
 
 
-def padded_skewness(prefix: str, n: Column) -> Column:
-    """Sample skewness of the series of length ``n`` padded with zeros, with
-    the same NaN rules as :func:`series_skewness`."""
+def padded_skewness(prefix: str, n: Column, present: Column) -> Column:
+    """Sample skewness of the series of length ``n`` with ``present``
+    values and zeros elsewhere, with the same NaN rules as
+    :func:`series_skewness`."""
     n = n.cast("double")
-    k = F.col(prefix + "k").cast("double")
-    zeros = n - k
-    mean_a = F.col(prefix + "sum") / k
-    var = F.col(prefix + "var")
-    m2_a = F.when(var > 0, var * k).otherwise(F.lit(0.0))
-    m3_a = F.when(var > 0, F.col(prefix + "g1") * F.pow(m2_a, 1.5) / F.sqrt(k)).otherwise(
-        F.lit(0.0)
-    )
-    d = -mean_a
-    m2 = m2_a + d * d * k * zeros / n
-    m3 = m3_a + d * d * d * k * zeros * (k - zeros) / (n * n) - F.lit(3.0) * d * zeros * m2_a / n
+    zeros = n - present.cast("double")
+    m = F.col(prefix + "mean")
+    m2 = F.col(prefix + "d2") + zeros * m * m
+    m3 = F.col(prefix + "d3") - zeros * m * m * m
     g1 = (n / ((n - 1) * (n - 2))) * m3 / F.pow(m2 / (n - 1), 1.5)
     hi = F.when(zeros > 0, F.greatest(F.col(prefix + "max"), F.lit(0.0))).otherwise(F.col(prefix + "max"))
     lo = F.when(zeros > 0, F.least(F.col(prefix + "min"), F.lit(0.0))).otherwise(F.col(prefix + "min"))
     return (
         F.when(n < 3, _nan())
-        .when(k == 0, _nan())
+        .when(present == 0, _nan())
         .when(hi - lo <= F.lit(CONSTANT_TOLERANCE) * F.col(prefix + "absmax"), _nan())
         .otherwise(g1)
     )

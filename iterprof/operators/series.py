@@ -18,13 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from iterprof.functions.stats import (
+    deviation_sums,
     padded_mean,
     padded_skewness,
-    present_moments,
     series_mean,
     series_skewness,
 )
@@ -106,25 +106,31 @@ def function_summary(
     every metric over the zero-filled iterations ``1..n``, and with
     ``series`` also the arrays themselves (as :func:`function_series`).
 
-    The statistics come from code-generated moment aggregates over the
-    iterations where the function is present, corrected for the zeros of
-    the others, in the same single aggregation that packs the arrays.
+    Exact two-pass statistics in one shuffle: the rows of a function (at
+    most ``n``) are brought together once; a window sum over them gives the
+    padded mean on every row, and one aggregation over the same partitions
+    sums the deviations (and packs the arrays), with the absent iterations'
+    zeros added in closed form.
     """
     sized = sized_totals(totals, sizes)
-    aggs = []
-    for m in metrics:
-        x = F.coalesce(F.nanvl(F.col(m), F.lit(0.0)), F.lit(0.0))
-        aggs += present_moments(x, f"_{m}_")
+    xs = {m: F.coalesce(F.nanvl(F.col(m), F.lit(0.0)), F.lit(0.0)) for m in metrics}
+    w = Window.partitionBy(*G, *KEY)
+    with_mean = sized.withColumns(
+        {f"_mean_{m}": F.sum(x).over(w) / F.col("n") for m, x in xs.items()}
+    )
+    aggs = [F.count(F.lit(1)).alias("_present")]
+    for m, x in xs.items():
+        aggs += deviation_sums(x, F.col(f"_mean_{m}"), f"_{m}_")
     if series:
         aggs.append(_packed_iterations(metrics))
-    grouped = sized.groupBy(*G, *KEY, "n").agg(*aggs)
+    grouped = with_mean.groupBy(*G, *KEY, "n").agg(*aggs)
     if series:
         grouped = _dense_arrays(grouped, metrics, fill=True)
     cols = list(metrics) if series else []
     for m in metrics:
         cols.append(padded_mean(f"_{m}_", F.col("n")).alias(f"avg_{m}"))
     for m in metrics:
-        cols.append(padded_skewness(f"_{m}_", F.col("n")).alias(f"skew_{m}"))
+        cols.append(padded_skewness(f"_{m}_", F.col("n"), F.col("_present")).alias(f"skew_{m}"))
     return grouped.select(*G, *KEY, "n", *cols)
 
 
