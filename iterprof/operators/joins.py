@@ -1,16 +1,20 @@
 """Joins against a side that is usually small.
 
-Catalogue tables (one row per file, per folder or per run) are small next to
-the sample records, but they grow with the data too.  A side is broadcast
-only when its size is bounded:
-
-1. by Spark's plan statistics, which derive from the input files' sizes and
-   never grow through filters, projections or aggregates -- the same bound
-   Spark's own automatic broadcast uses -- when they fall under the
-   session's ``spark.sql.autoBroadcastJoinThreshold``; or else
-2. by counting: at most ``max_rows`` rows.
-
-Beyond both bounds the join stays a shuffle join, where adaptive execution
+Catalogue tables (one row per file, per folder or per run) and per-group
+aggregates are small next to the sample records, but they grow with the
+data too.  A side is broadcast only when its size is bounded:
+
+1. before the job, by Spark's plan statistics, which derive from the input
+   files' sizes and do not grow through filters, projections or aggregates
+   -- the bound Spark's own automatic broadcast uses -- when they fall under
+   ``spark.sql.autoBroadcastJoinThreshold``;
+2. during the job, by adaptive execution, which measures the side once its
+   shuffle stage has run and switches to a broadcast join only under
+   ``spark.sql.adaptive.autoBroadcastJoinThreshold``;
+3. for a choice between two plan shapes (:func:`fits_broadcast`), by
+   counting: at most ``max_rows`` rows.
+
+Beyond these bounds a join stays a shuffle join, where adaptive execution
 can still split skewed partitions.
 """
 
@@ -46,10 +50,18 @@ def _threshold_bytes(df: DataFrame) -> int:
     return int(float(digits[:-1] if scale > 1 else digits) * scale)
 
 
-def fits_broadcast(small: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``small`` is bounded enough to broadcast (see module doc)."""
+def bounded_by_statistics(small: DataFrame) -> bool:
+    """Whether Spark's plan statistics put ``small`` under the session's
+    broadcast threshold (bound 1 of the module doc)."""
     threshold = _threshold_bytes(small)
-    if threshold > 0 and estimated_bytes(small) <= threshold:
+    return threshold > 0 and estimated_bytes(small) <= threshold
+
+
+def fits_broadcast(small: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``small`` is bounded by plan statistics or, failing that, by
+    a row count (bounds 1 and 3 of the module doc).  The count runs a job;
+    use it where the answer chooses between two plan shapes."""
+    if bounded_by_statistics(small):
         return True
     bound = broadcast_max_rows(small) if max_rows is None else max_rows
     return small.count() <= bound
@@ -60,9 +72,9 @@ def join_small(
     small: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    max_rows: int | None = None,
 ) -> DataFrame:
-    """``big.join(small, on, how)``, broadcasting ``small`` when its size is
-    bounded."""
-    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
+    """``big.join(small, on, how)``, broadcasting ``small`` when its plan
+    statistics bound it, and otherwise leaving the choice to adaptive
+    execution's runtime measurement; no extra job is run."""
+    side = F.broadcast(small) if bounded_by_statistics(small) else small
     return big.join(side, on if isinstance(on, str) else list(on), how)
