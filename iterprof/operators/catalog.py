@@ -11,7 +11,7 @@ the number of files and never touches sample records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from iterprof.functions.paths import (
@@ -21,6 +21,7 @@ from iterprof.functions.paths import (
     path_parts,
 )
 from iterprof.names import GROUP_COLUMNS
+from iterprof.operators.ranges import explode_range
 
 G = list(GROUP_COLUMNS)
 
@@ -151,15 +152,14 @@ def validate_catalog(files: DataFrame) -> DataFrame:
         .where(F.col("count") > 1)
         .select(*G, F.lit("duplicate").alias("problem"), F.col("it").cast("string").alias("detail"))
     )
-    per_group = numbered.groupBy(*G).agg(
-        F.max("it").alias("n"), F.collect_set("it").alias("seen")
+    # Gaps lie between consecutive iterations present in a folder; the
+    # window runs over one folder's distinct iteration numbers.
+    present = numbered.select(*G, "it").distinct()
+    previous = F.lag("it", 1, 0).over(Window.partitionBy(*G).orderBy("it"))
+    ranges = present.select(*G, (previous + 1).alias("lo"), (F.col("it") - 1).alias("hi"))
+    gaps = explode_range(ranges, "lo", "hi", "k").select(
+        *G, F.lit("gap").alias("problem"), F.col("k").cast("string").alias("detail")
     )
-    gaps = per_group.select(
-        *G,
-        F.explode(
-            F.array_except(F.sequence(F.lit(1), F.col("n")), F.col("seen"))
-        ).alias("k"),
-    ).select(*G, F.lit("gap").alias("problem"), F.col("k").cast("string").alias("detail"))
     return bad.unionByName(dup).unionByName(gaps)
 
 
