@@ -485,3 +485,37 @@ LEFT JOIN fa cur ON cur.query = k.query AND cur.campaign = k.campaign AND cur.fu
 LEFT JOIN fa pr ON pr.query = k.query AND pr.campaign = k.prev AND pr.function_full = k.function_full
 """
 )
+
+COMPARE_TESTS_SQL = (
+    PREAMBLE_SQL
+    + f""",
+rep AS (
+  SELECT campaign, query, test_id, function_full, avg(c) AS a, {skew_sql('c')} AS s
+  FROM dense WHERE function_full IS NOT NULL GROUP BY campaign, query, test_id, function_full
+),
+tests AS (
+  SELECT campaign, query, min(test_id) AS base FROM sizes GROUP BY campaign, query HAVING count(*) >= 2
+),
+others AS (
+  SELECT s.campaign, s.query, s.test_id, t.base FROM sizes s JOIN tests t USING (campaign, query)
+  WHERE s.test_id <> t.base
+),
+keys AS (
+  SELECT o.campaign, o.query, o.test_id, o.base, r.function_full
+  FROM others o JOIN rep r ON r.campaign = o.campaign AND r.query = o.query AND r.test_id = o.base
+  UNION
+  SELECT o.campaign, o.query, o.test_id, o.base, r.function_full
+  FROM others o JOIN rep r ON r.campaign = o.campaign AND r.query = o.query AND r.test_id = o.test_id
+)
+SELECT k.campaign, k.query, k.test_id, k.base AS base_test_id, k.function_full,
+  coalesce(cur.a, 0) AS avg_cpu_time, coalesce(b.a, 0) AS base_avg_cpu_time,
+  coalesce(cur.a, 0) - coalesce(b.a, 0) AS diff_cpu_time,
+  CASE WHEN coalesce(b.a, 0) <> 0 THEN coalesce(cur.a, 0) / b.a END AS ratio,
+  cur.s - b.s AS diff_skew_cpu_time
+FROM keys k
+LEFT JOIN rep cur ON cur.campaign = k.campaign AND cur.query = k.query AND cur.test_id = k.test_id
+  AND cur.function_full = k.function_full
+LEFT JOIN rep b ON b.campaign = k.campaign AND b.query = k.query AND b.test_id = k.base
+  AND b.function_full = k.function_full
+"""
+)

@@ -338,3 +338,31 @@ SELECT campaign, query, test_id, function_full,
 FROM dense GROUP BY campaign, query, test_id, function_full, ni
 """
 )
+
+PREVIEW_REPORT_SQL = (
+    PREAMBLE_SQL
+    + f"""
+SELECT campaign, query, test_id, function_full, list(c ORDER BY iteration) AS cpu_time,
+  avg(c) AS avg_cpu_time, {skew_sql('c')} AS skew_cpu_time
+FROM dense GROUP BY campaign, query, test_id, function_full, ni
+ORDER BY campaign, query, test_id, function_full NULLS FIRST, ni NULLS FIRST
+LIMIT 20
+"""
+)
+
+# The report over records above 0.05 CPU seconds, n still from the catalogue.
+PROFILE_REPORT_MIN_CPU_SQL = (
+    "WITH"
+    + common.CURRENT_SQL
+    + ","
+    + common.SIZES_SQL
+    + ","
+    + common.TOTALS_SQL.replace("FROM cur GROUP BY", "FROM cur WHERE cpu_time > 0.05 GROUP BY")
+    + ","
+    + common.DENSE_SQL
+    + f"""
+SELECT campaign, query, test_id, function_full, ni AS nameless_iteration,
+  avg(c) AS avg_cpu_time, {skew_sql('c')} AS skew_cpu_time
+FROM dense GROUP BY campaign, query, test_id, function_full, ni
+"""
+)

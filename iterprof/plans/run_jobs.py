@@ -241,3 +241,39 @@ SELECT run_id, expected, found, empty,
 FROM c
 """
 )
+
+WALL_TIME_VS_FRAMES_SQL = (
+    "WITH"
+    + common.CURRENT_SQL
+    + ","
+    + _PARSED_SQL
+    + """,
+fn AS (
+  SELECT campaign, query, test_id, iteration, function_full,
+    sum(t_poor) / 2 + sum(t_ok) / 6 + sum(t_ideal) / 10 + sum(t_over) / 20 AS w
+  FROM cur GROUP BY campaign, query, test_id, iteration, function_full
+),
+per_it AS (
+  SELECT campaign, query, test_id, iteration, sum(coalesce(w, 0)) AS wall_time
+  FROM fn GROUP BY campaign, query, test_id, iteration
+),
+grp AS (SELECT DISTINCT campaign, query, test_id FROM per_it),
+m AS (
+  SELECT p.run_id, p.campaign, p.q AS query,
+    CASE WHEN EXISTS (SELECT 1 FROM grp g WHERE g.campaign = p.campaign AND g.query = p.q AND g.test_id = p.t) THEN p.t
+         WHEN EXISTS (SELECT 1 FROM grp g WHERE g.campaign = p.campaign AND g.query = p.q AND g.test_id = 0) THEN 0
+    END AS test_id
+  FROM parsed p WHERE p.q IS NOT NULL AND p.it IS NOT NULL AND p.t IS NOT NULL
+),
+m1 AS (SELECT * FROM m WHERE test_id IS NOT NULL),
+m2 AS (
+  SELECT * FROM m1 WHERE (SELECT count(*) FROM m1 x
+    WHERE x.campaign = m1.campaign AND x.query = m1.query AND x.test_id = m1.test_id) = 1
+),
+f AS (SELECT DISTINCT run_id, frame, duration_s FROM frame_times)
+SELECT f.run_id, f.frame, w.wall_time, f.duration_s,
+  CASE WHEN f.duration_s IS NOT NULL AND f.duration_s <> 0 THEN w.wall_time / f.duration_s END AS ratio
+FROM f JOIN m2 USING (run_id)
+JOIN per_it w ON w.campaign = m2.campaign AND w.query = m2.query AND w.test_id = m2.test_id AND w.iteration = f.frame
+"""
+)

@@ -16,15 +16,22 @@ CHECKED = [
     (catalog_jobs.iteration_counts, catalog_jobs.ITERATION_COUNTS_SQL),
     (catalog_jobs.validate_catalog, catalog_jobs.VALIDATE_CATALOG_SQL),
     (catalog_jobs.bad_line_quarantine, catalog_jobs.BAD_LINE_QUARANTINE_SQL),
+    (catalog_jobs.ingest_report_lines, catalog_jobs.INGEST_REPORT_LINES_SQL),
+    (catalog_jobs.scan_test_reports, catalog_jobs.SCAN_TEST_REPORTS_SQL),
+    (catalog_jobs.select_metrics, catalog_jobs.SELECT_METRICS_SQL),
+    (catalog_jobs.header_variants, catalog_jobs.HEADER_VARIANTS_SQL),
     (run_jobs.parse_run_names, run_jobs.PARSE_RUN_NAMES_SQL),
     (run_jobs.export_plan, run_jobs.EXPORT_PLAN_SQL),
     (run_jobs.run_export_status, run_jobs.RUN_EXPORT_STATUS_SQL),
     (run_jobs.frame_time_summary, run_jobs.FRAME_TIME_SUMMARY_SQL),
     (run_jobs.frame_coverage, run_jobs.FRAME_COVERAGE_SQL),
+    (run_jobs.wall_time_vs_frames, run_jobs.WALL_TIME_VS_FRAMES_SQL),
     (sample_jobs.upsert_samples_by_file, sample_jobs.UPSERT_SAMPLES_BY_FILE_SQL),
     (sample_jobs.module_breakdown, sample_jobs.MODULE_BREAKDOWN_SQL),
     (sample_jobs.late_loads, sample_jobs.LATE_LOADS_SQL),
     (report_jobs.profile_report_wall, report_jobs.PROFILE_REPORT_WALL_SQL),
+    (report_jobs.preview_report, report_jobs.PREVIEW_REPORT_SQL),
+    (report_jobs.profile_report_min_cpu, report_jobs.PROFILE_REPORT_MIN_CPU_SQL),
     (report_jobs.summarize_metrics, report_jobs.SUMMARIZE_METRICS_SQL),
     (report_jobs.fill_missing, report_jobs.FILL_MISSING_SQL),
     (analysis_jobs.top_functions, analysis_jobs.TOP_FUNCTIONS_SQL),
@@ -33,6 +40,7 @@ CHECKED = [
     (analysis_jobs.campaign_trend, analysis_jobs.CAMPAIGN_TREND_SQL),
     (analysis_jobs.warmup_ratio, analysis_jobs.WARMUP_RATIO_SQL),
     (analysis_jobs.campaign_regressions, analysis_jobs.CAMPAIGN_REGRESSIONS_SQL),
+    (analysis_jobs.compare_tests, analysis_jobs.COMPARE_TESTS_SQL),
 ]
 
 
