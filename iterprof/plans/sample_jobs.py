@@ -199,3 +199,15 @@ FROM newest n JOIN report_files f USING (path)
 WHERE (epoch_us(n.ingested_at) - epoch_us(f.modified_at)) / 3600000000.0 > 24 * 7
 """
 )
+
+APPROX_HEAVY_FUNCTIONS_SQL = (
+    "WITH"
+    + CURRENT_SQL
+    + """,
+f AS (SELECT query, function_full, sum(cpu_time) AS s FROM cur GROUP BY query, function_full),
+t AS (SELECT query, sum(s) AS total FROM f GROUP BY query)
+SELECT f.query, f.function_full, CASE WHEN t.total <> 0 THEN f.s / t.total END AS share
+FROM f JOIN t USING (query)
+WHERE f.function_full IS NOT NULL AND t.total <> 0 AND f.s / t.total >= 0.01
+"""
+)

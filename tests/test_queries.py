@@ -20,6 +20,8 @@ CHECKED = [
     (catalog_jobs.scan_test_reports, catalog_jobs.SCAN_TEST_REPORTS_SQL),
     (catalog_jobs.select_metrics, catalog_jobs.SELECT_METRICS_SQL),
     (catalog_jobs.header_variants, catalog_jobs.HEADER_VARIANTS_SQL),
+    (catalog_jobs.sort_columns, catalog_jobs.SORT_COLUMNS_SQL),
+    (catalog_jobs.drop_tier_columns, catalog_jobs.DROP_TIER_COLUMNS_SQL),
     (run_jobs.parse_run_names, run_jobs.PARSE_RUN_NAMES_SQL),
     (run_jobs.export_plan, run_jobs.EXPORT_PLAN_SQL),
     (run_jobs.run_export_status, run_jobs.RUN_EXPORT_STATUS_SQL),
