@@ -23,7 +23,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Row bound for broadcasting one side of a join, overridable per session with
 # the setting below.  One million narrow catalogue rows stay well below the
@@ -37,32 +36,10 @@ def broadcast_max_rows(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's size estimate of ``df`` from its optimised plan."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size if isinstance(size, int) else int(size.toString())
-
-
-def _threshold_bytes(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    digits = value.strip().lower().rstrip("b")
-    scale = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}.get(digits[-1:], 1)
-    return int(float(digits[:-1] if scale > 1 else digits) * scale)
-
-
-def bounded_by_statistics(small: DataFrame) -> bool:
-    """Whether Spark's plan statistics put ``small`` under the session's
-    broadcast threshold (bound 1 of the module doc)."""
-    threshold = _threshold_bytes(small)
-    return threshold > 0 and estimated_bytes(small) <= threshold
-
-
 def fits_broadcast(small: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``small`` is bounded by plan statistics or, failing that, by
-    a row count (bounds 1 and 3 of the module doc).  The count runs a job;
-    use it where the answer chooses between two plan shapes."""
-    if bounded_by_statistics(small):
-        return True
+    """Whether ``small`` has at most ``max_rows`` rows (bound 3 of the
+    module doc).  Runs a counting job; use it where the answer chooses
+    between two plan shapes."""
     bound = broadcast_max_rows(small) if max_rows is None else max_rows
     return small.count() <= bound
 
@@ -73,8 +50,7 @@ def join_small(
     on: str | Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """``big.join(small, on, how)``, broadcasting ``small`` when its plan
-    statistics bound it, and otherwise leaving the choice to adaptive
-    execution's runtime measurement; no extra job is run."""
-    side = F.broadcast(small) if bounded_by_statistics(small) else small
-    return big.join(side, on if isinstance(on, str) else list(on), how)
+    """``big.join(small, on, how)`` for a ``small`` side that is usually
+    small: Spark broadcasts it when bound 1 or 2 of the module doc holds and
+    shuffles both sides otherwise.  No hint and no extra job."""
+    return big.join(small, on if isinstance(on, str) else list(on), how)
