@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -82,12 +82,15 @@ def update_latest(batch: DataFrame, state: str, epoch: int) -> None:
     _overwrite_partitions(materialize(newest, "stream_latest"), f"{state}/latest", ["bucket"])
 
 
-def current_view(spark: SparkSession, state: str) -> DataFrame | None:
-    """The log restricted to every path's newest batch."""
+def current_view(spark: SparkSession, state: str, where: Column | None = None) -> DataFrame | None:
+    """The log restricted to every path's newest batch, and to ``where`` (a
+    condition on the log's folder columns, so only those folders are read)."""
     log = _read(spark, f"{state}/log")
     latest = _read(spark, f"{state}/latest")
     if log is None or latest is None:
         return None
+    if where is not None:
+        log = log.where(where)
     keys = latest.select("path", "batch_id")
     return join_small(log, keys, ["path", "batch_id"], "left_semi")
 
@@ -144,12 +147,33 @@ def maintain_function_totals(stream: DataFrame, state: str, checkpoint: str, **k
     return start(stream, state, checkpoint, _partial_sums, **kw)
 
 
-def function_totals(spark: SparkSession, state: str) -> DataFrame:
-    """Current per-function, per-iteration metric sums."""
-    view = current_view(spark, state)
+def function_totals(spark: SparkSession, state: str, where: Column | None = None) -> DataFrame:
+    """Current per-function, per-iteration metric sums (of the log folders
+    selected by ``where``, all by default)."""
+    view = current_view(spark, state, where)
     return view.groupBy(*TOTAL_KEYS).agg(*[F.sum(m).alias(m) for m in METRIC_COLUMNS])
 
 
+# Above this many touched queries in one micro-batch the log is read whole
+# and narrowed by the join alone.
+MAX_FOLDER_FILTER = 1000
+
+
+def _folders_of(batch: DataFrame) -> Column | None:
+    """A condition selecting the log folders of the (campaign, query) pairs
+    a micro-batch touched.  The pairs are few (the queries of the files
+    that arrived), so they are listed on the driver and become a partition
+    filter of the log scan."""
+    pairs = batch.select("campaign", "query").distinct().limit(MAX_FOLDER_FILTER + 1).collect()
+    if not pairs or len(pairs) > MAX_FOLDER_FILTER:
+        return None
+    cond = None
+    for p in pairs:
+        one = (F.col("campaign") == p.campaign) & (F.col("query") == p.query)
+        cond = one if cond is None else cond | one
+    return cond
+
+
 def maintain_profile_report(
     stream: DataFrame, files: DataFrame, state: str, checkpoint: str, **kw
 ) -> StreamingQuery:
@@ -162,7 +186,12 @@ def maintain_profile_report(
     def refresh(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         touched = batch.select("campaign", "query", "test_id").distinct()
-        totals = join_small(function_totals(spark, state), touched, ["campaign", "query", "test_id"], "left_semi")
+        totals = join_small(
+            function_totals(spark, state, _folders_of(batch)),
+            touched,
+            ["campaign", "query", "test_id"],
+            "left_semi",
+        )
         sizes = join_small(group_sizes(files), touched, ["campaign", "query", "test_id"], "left_semi")
         rep = function_summary(totals, sizes, ["cpu_time"]).select(
             "campaign", "query", "test_id", "function_full", "nameless_iteration",
