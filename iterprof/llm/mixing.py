@@ -26,7 +26,7 @@ FRAME_SLOTS = 1024
 # (shares as the corpus has them).
 SMOOTHING = 0.7
 # Rows of one source ranked by one task at most, on average.
-RANK_ROWS = 50_000
+RANK_ROWS = 5_000
 
 
 def source_key(source: Column) -> Column:
