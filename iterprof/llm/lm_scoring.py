@@ -169,7 +169,9 @@ def score_documents(docs: DataFrame, target: DataFrame, key: str = "doc_id", tex
     """
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     wanted = target.toDF("key").where("key is not null").distinct().withColumn("target", F.lit(True))
-    tagged = texts.join(wanted, "key", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
+    # Wanted keys grow with the corpus, so the join never counts on their
+    # fitting into every task.
+    tagged = texts.join(wanted.hint("merge"), "key", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
     context = docs.sparkSession.sparkContext
     vocabulary = Vocabulary.of(shared_vocabulary(texts.select("text")))
     losses = train(tagged, vocabulary)
