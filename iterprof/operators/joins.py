@@ -10,9 +10,7 @@ data too.  A side is broadcast only when its size is bounded:
    ``spark.sql.autoBroadcastJoinThreshold``;
 2. during the job, by adaptive execution, which measures the side once its
    shuffle stage has run and switches to a broadcast join only under
-   ``spark.sql.adaptive.autoBroadcastJoinThreshold``;
-3. for a choice between two plan shapes (:func:`fits_broadcast`), by
-   counting: at most ``max_rows`` rows.
+   ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
 
 Beyond these bounds a join stays a shuffle join, where adaptive execution
 can still split skewed partitions.
@@ -24,25 +22,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# Row bound for broadcasting one side of a join, overridable per session with
-# the setting below.  One million narrow catalogue rows stay well below the
-# broadcast size limit of a default session.
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
-BROADCAST_MAX_ROWS_SETTING = "iterprof.broadcast.maxRows"
-
-
-def broadcast_max_rows(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(BROADCAST_MAX_ROWS_SETTING, None)
-    return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
-
-
-def fits_broadcast(small: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``small`` has at most ``max_rows`` rows (bound 3 of the
-    module doc).  Runs a counting job; use it where the answer chooses
-    between two plan shapes."""
-    bound = broadcast_max_rows(small) if max_rows is None else max_rows
-    return small.count() <= bound
-
 
 def join_small(
     big: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from iterprof.names import DEFAULT_WALL_DIVISORS, JIT_MODULES, METRIC_COLUMNS
-from iterprof.operators.joins import fits_broadcast
+from iterprof.sources.report_writer import materialize
 
 # Keys of a per-function, per-iteration total.
 TOTAL_KEYS = ("campaign", "query", "test_id", "iteration", "function_full")
@@ -35,14 +35,14 @@ def current_records(samples: DataFrame) -> DataFrame:
 
     Identical rows inside the winning batch are all kept: they are separate
     lines of the file.  Older batches disappear as a whole, including
-    records the newer load no longer has.  The newest-batch table is
-    broadcast when its counted size allows; otherwise the rows are joined by
-    shuffle, where adaptive execution splits an oversized path.
+    records the newer load no longer has.  The superseded loads are few; they
+    are written to a table first, so that its true size decides how Spark
+    leaves their rows out.
     """
-    latest = latest_batches(samples)
-    if fits_broadcast(latest):
-        latest = F.broadcast(latest)
-    return samples.join(latest, ["path", "batch_id"], "left_semi")
+    loads = samples.select("path", "batch_id").distinct()
+    newest = latest_batches(samples).withColumnRenamed("batch_id", "newest")
+    old = loads.join(newest, "path").where("batch_id < newest").select("path", "batch_id")
+    return samples.join(materialize(old, "superseded_loads"), ["path", "batch_id"], "left_anti")
 
 
 def filter_min_cpu(samples: DataFrame, threshold: float = 0.05) -> DataFrame:
@@ -107,19 +107,15 @@ def current_totals(
     each record alone and is applied after, so that dropping records never
     changes which batch of a path is current.
 
-    When the newest-batch table is small enough to broadcast, the records
-    are filtered in place and summed once.  Otherwise the records are first
-    summed per ``(path, batch_id, keys)`` -- a partial aggregate that shrinks
-    hot functions to one row per file -- and only those sums are joined with
-    the newest batches and summed again.  Both give the same totals.
+    The records are first summed per ``(path, batch_id, keys)`` -- a partial
+    aggregate that shrinks hot functions to one row per file -- and only those
+    sums are joined with the newest batches and summed again, so raw records
+    are never shuffled.
     """
     if path_filter is not None:
         samples = samples.where(path_filter)
     latest = latest_batches(samples)
     records = samples if record_filter is None else samples.where(record_filter)
-    if fits_broadcast(latest):
-        cur = records.join(F.broadcast(latest), ["path", "batch_id"], "left_semi")
-        return sum_by_function(cur, metrics, keys, count_records)
     pre = sum_by_function(records, metrics, ["path", "batch_id", *keys], count_records)
     cur = pre.join(latest, ["path", "batch_id"], "left_semi")
     aggs = [F.sum(m).alias(m) for m in metrics]

@@ -51,7 +51,7 @@ def top_functions(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
         *G,
         "function_full",
         (F.coalesce(F.col("_sum"), F.lit(0.0)) / F.col("n")).alias("avg_cpu_time"),
-        F.when(F.col("_total") != 0, F.col("_sum") / F.col("_total")).alias("share"),
+        F.when(F.col("_total") != 0, F.coalesce(F.col("_sum"), F.lit(0.0)) / F.col("_total")).alias("share"),
     )
     ranked = top_k(
         j, G, [F.round("avg_cpu_time", RANK_DECIMALS).desc(), F.col("function_full").asc()], k

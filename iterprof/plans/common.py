@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from iterprof.sources.tables import read_table
+from iterprof.sources.tables import read_table, table_path
 
 SAMPLE_COLUMNS = (
     "path",
@@ -40,6 +40,12 @@ def samples(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "hotspot_samples")
 
 
+def stored_columns(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Columns the table's files really have.  :func:`read_table` declares
+    its schema, so a column missing there reads as NULL."""
+    return spark.read.parquet(table_path(root, name)).columns
+
+
 def files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "report_files")
 

@@ -16,9 +16,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iterprof.names import TIER_COLUMNS
+from iterprof.names import DEFAULT_WALL_DIVISORS, TIER_COLUMNS
 from iterprof.operators.catalog import group_sizes, record_catalog_problems
 from iterprof.operators.samples import (
+    check_wall_inputs,
     approx_wall_time,
     current_totals,
 )
@@ -91,6 +92,7 @@ def profile_report_wall(spark: SparkSession, root: str, out: str | None = None)
     iteration, means and skewness, tier columns dropped.  Fails before any
     job if a tier needed for wall time is missing; writes one wide file per
     group with columns sorted by name."""
+    check_wall_inputs(common.stored_columns(spark, root, "hotspot_samples"), DEFAULT_WALL_DIVISORS)
     samples, files = _report_inputs(spark, root)
     out = out or scratch_dir(spark, "profile_report_wall")
     _check_catalog(files, out)

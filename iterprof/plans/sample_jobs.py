@@ -57,7 +57,9 @@ def sum_by_function(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_wall_time(spark: SparkSession, root: str) -> DataFrame:
-    """Tier-weighted wall-time estimate per function and iteration."""
+    """Tier-weighted wall-time estimate per function and iteration.  Fails
+    before any job if the table lacks a tier column."""
+    S.check_wall_inputs(common.stored_columns(spark, root, "hotspot_samples"), S.DEFAULT_WALL_DIVISORS)
     totals = S.current_totals(common.samples(spark, root), ["t_poor", "t_ok", "t_ideal", "t_over"])
     return S.approx_wall_time(totals).select(*G, "iteration", "function_full", "wall_time")
 
@@ -135,7 +137,8 @@ def approx_heavy_functions(spark: SparkSession, root: str, min_share: float = 0.
     j = join_small(per_fn.where(F.col("function_full").isNotNull()), per_query, "query")
     share = F.when(F.col("total") != 0, F.col("cpu_time") / F.col("total"))
     return j.select("query", "function_full", share.alias("share")).where(
-        F.col("share") >= F.lit(min_share)
+        # A share of exactly the limit may fall just below it as a double.
+        F.col("share") >= F.lit(min_share * (1 - 1e-12))
     )
 
 
@@ -208,6 +211,6 @@ f AS (SELECT query, function_full, sum(cpu_time) AS s FROM cur GROUP BY query, f
 t AS (SELECT query, sum(s) AS total FROM f GROUP BY query)
 SELECT f.query, f.function_full, CASE WHEN t.total <> 0 THEN f.s / t.total END AS share
 FROM f JOIN t USING (query)
-WHERE f.function_full IS NOT NULL AND t.total <> 0 AND f.s / t.total >= 0.01
+WHERE f.function_full IS NOT NULL AND t.total <> 0 AND f.s / t.total >= 0.01 * (1 - 1e-12)
 """
 )

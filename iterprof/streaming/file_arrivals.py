@@ -19,14 +19,10 @@ G = ["campaign", "query", "test_id"]
 
 
 def file_arrivals(listing: DataFrame) -> DataFrame:
-    """The streaming aggregate: ``campaign, query, test_id, files,
-    max_iteration, last_modified``."""
-    files = canonical_group_files(listing).dropDuplicates(["path"])
-    return files.groupBy(*G).agg(
-        F.count("*").alias("files"),
-        F.max("iteration").cast("int").alias("max_iteration"),
-        F.max("modified_at").alias("last_modified"),
-    )
+    """The streaming aggregate: every report file with the latest time it was
+    written, ``campaign, query, test_id, path, iteration, modified_at``."""
+    files = canonical_group_files(listing)
+    return files.groupBy(*G, "path", "iteration").agg(F.max("modified_at").alias("modified_at"))
 
 
 def track_file_arrivals(
@@ -49,6 +45,10 @@ def track_file_arrivals(
 
 
 def arrivals(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(
-        *G, "files", "max_iteration", "last_modified"
+    """Per group folder: how many files have arrived, the highest iteration
+    and when the last file was written."""
+    return spark.read.parquet(out).groupBy(*G).agg(
+        F.count("*").alias("files"),
+        F.max("iteration").cast("int").alias("max_iteration"),
+        F.max("modified_at").alias("last_modified"),
     )

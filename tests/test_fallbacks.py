@@ -6,17 +6,15 @@ from __future__ import annotations
 import math
 from contextlib import contextmanager
 
-from iterprof.operators.joins import BROADCAST_MAX_ROWS_SETTING
 from iterprof.plans import analysis_jobs, report_jobs, sample_jobs
 
 
 @contextmanager
 def no_broadcast(spark):
-    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold", BROADCAST_MAX_ROWS_SETTING)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     old = {k: spark.conf.get(k, None) for k in keys}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set(BROADCAST_MAX_ROWS_SETTING, "0")
     try:
         yield
     finally:
