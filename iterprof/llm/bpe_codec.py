@@ -36,6 +36,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SECTION_CHARS = 1 << 25
 SECTION_WORDS = 1 << 20
 PART_CHARS = 1 << 20
+# Rows are handed to Spark in batches of about so many bytes.
+BATCH_BYTES = 1 << 22
 # Distinct words encoded by one task, on average.
 BUCKET_WORDS = 1 << 20
 
@@ -90,6 +92,14 @@ def _split(batches: Batches, schema: pa.Schema, buckets: int) -> Batches:
             pa.array([_packed(order[ends[b] : ends[b + 1]]) for b in full], pa.binary()),
         ], names=schema.names)
 
+    def texts() -> pa.RecordBatch:
+        keys = pa.concat_arrays(waiting_keys)
+        return pa.RecordBatch.from_arrays([
+            keys, pa.array([section] * len(keys), pa.int64()), pa.array(waiting, pa.binary()),
+            *(pa.nulls(len(keys), schema.field(c).type) for c in ("bucket", "words", "places")),
+        ], names=schema.names)
+
+    waiting, waiting_keys, held = [], [], 0
     for batch in batches:
         for at, text in enumerate(batch.column("text")):
             codes = [
@@ -97,14 +107,19 @@ def _split(batches: Batches, schema: pa.Schema, buckets: int) -> Batches:
                 for part in segments(text.as_py(), PART_CHARS)
             ]
             chars += len(text.as_py())
-            yield pa.RecordBatch.from_arrays([
-                batch.column("key").slice(at, 1), pa.array([section], pa.int64()), pa.array([_packed(np.concatenate(codes))], pa.binary()),
-                *(pa.nulls(1, schema.field(c).type) for c in ("bucket", "words", "places")),
-            ], names=schema.names)
-            if chars > SECTION_CHARS or len(places) > SECTION_WORDS:
+            waiting.append(_packed(np.concatenate(codes)))
+            waiting_keys.append(batch.column("key").slice(at, 1))
+            held += len(waiting[-1])
+            full = chars > SECTION_CHARS or len(places) > SECTION_WORDS
+            if full or held > BATCH_BYTES:
+                yield texts()
+                waiting, waiting_keys, held = [], [], 0
+            if full:
                 if places:
                     yield words()
                 section, places, chars = uuid.uuid4().int >> 65, {}, 0
+    if waiting:
+        yield texts()
     if places:
         yield words()
 
@@ -154,16 +169,25 @@ class SectionIds:
 
 
 def _assemble(batches: Batches, folder: str) -> Batches:
-    known, held = None, None
+    known, words = None, None
     for batch in batches:
+        found, first, size = [], 0, 0
+
+        def rows(last: int) -> pa.RecordBatch:
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).astype(np.int32)))
+            return pa.RecordBatch.from_arrays([batch.column("key").slice(first, last - first), ids], ["key", "ids"])
+
         for at, (section, packed) in enumerate(zip(batch.column("section").to_pylist(), batch.column("positions").to_pylist())):
             if packed and section != known:
-                known, held = section, SectionIds(folder, section)
-            ids = held.of(_unpacked(packed)) if packed else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key").slice(at, 1), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(ids, pa.int32()))],
-                ["key", "ids"],
-            )
+                known, words = section, SectionIds(folder, section)
+            found.append(words.of(_unpacked(packed)) if packed else np.empty(0, np.int64))
+            size += 4 * len(found[-1])
+            if size > BATCH_BYTES:
+                yield rows(at + 1)
+                found, first, size = [], at + 1, 0
+        if found:
+            yield rows(batch.num_rows)
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
