@@ -90,14 +90,14 @@ def _split(batches: Batches, schema: pa.Schema, buckets: int) -> Batches:
             pa.nulls(len(full), schema.field("key").type), pa.array([section] * len(full), pa.int64()), pa.nulls(len(full), pa.binary()),
             pa.array(full, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), listed),
             pa.array([_packed(order[ends[b] : ends[b + 1]]) for b in full], pa.binary()),
-        ], names=schema.names)
+        ], names=schema.names)
 
     def texts() -> pa.RecordBatch:
         keys = pa.concat_arrays(waiting_keys)
         return pa.RecordBatch.from_arrays([
             keys, pa.array([section] * len(keys), pa.int64()), pa.array(waiting, pa.binary()),
             *(pa.nulls(len(keys), schema.field(c).type) for c in ("bucket", "words", "places")),
-        ], names=schema.names)
+        ], names=schema.names)
 
     waiting, waiting_keys, held = [], [], 0
     for batch in batches:

@@ -27,7 +27,7 @@ START, SEP, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # Strings that chat templates and tokenizers in common use read as control.
 CONTROL = (
     START, SEP, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>",
-)
+)
 BREAK = "\u2060"
 LEARNED_ROLE = "assistant"
 
@@ -113,7 +113,7 @@ def format_trees(replies: DataFrame, branches: int = 1) -> DataFrame:
     turns = ranked.select(
         "tree", "leaf", "rank", "steps", head.alias("head"), escape(blank("text")).alias("body"),
         (F.col("role") == LEARNED_ROLE).alias("learned"),
-    )
+    )
     size = F.length("head") + F.length("body") + len(END)
     before = Window.partitionBy("tree", "leaf", "rank").orderBy(F.desc("steps")).rowsBetween(Window.unboundedPreceding, -1)
     placed = turns.withColumn("start", F.coalesce(F.sum(size).over(before), F.lit(0)) + F.length("head"))

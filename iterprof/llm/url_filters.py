@@ -63,7 +63,7 @@ BLOCKED_WORDS = (
     "adult", "ads", "adserver", "bet", "bets", "casino", "clickbait", "gambling",
     "malware", "phishing", "pills", "poker", "porn", "spam", "track", "tracker",
     "viagra", "warez", "xxx",
-)
+)
 
 
 def url_host(url: Column) -> Column:

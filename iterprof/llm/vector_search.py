@@ -126,7 +126,7 @@ def _search(frames: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
                 np.frombuffer(r.ids, np.int64), table(r.vectors), table(r.cells, np.uint8),
                 table(r.low)[0], table(r.width)[0],
                 np.frombuffer(r.query_ids, np.int64), table(r.queries), k,
-            )
+            )
             yield pd.DataFrame({"query_id": query_id, "vec_id": vec_id, "score": score})
 
 

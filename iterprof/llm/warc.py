@@ -163,7 +163,7 @@ def _normalise(frames: Iterator[pd.DataFrame], out: str) -> Iterator[pd.DataFram
                     rows.append((
                         name, offset - length, length, fields["warc-record-id"], fields["warc-type"],
                         fields.get("warc-refers-to"), fields.get("warc-payload-digest"),
-                    ))
+                    ))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in INDEX.split(", ")])
 
 
