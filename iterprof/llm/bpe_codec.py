@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from iterprof.llm.packing import packed, unpacked
 from iterprof.llm.token_counts import segments
 from iterprof.sources.report_writer import scratch_dir
 from iterprof.sources.tables import table_path
@@ -61,16 +62,6 @@ def _encoder(ranks_file: str):
     return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def _packed(positions: np.ndarray) -> bytes:
-    """Whole numbers as four runs of bytes, lowest first; high bytes are
-    nearly always zero and compress to nothing."""
-    return positions.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def _unpacked(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
-
-
 def _split(batches: Batches, schema: pa.Schema, buckets: int) -> Batches:
     """A row per text with its word positions, and per section and bucket a
     row with the words that belong there and their places in the section."""
@@ -89,7 +80,7 @@ def _split(batches: Batches, schema: pa.Schema, buckets: int) -> Batches:
         return pa.RecordBatch.from_arrays([
             pa.nulls(len(full), schema.field("key").type), pa.array([section] * len(full), pa.int64()), pa.nulls(len(full), pa.binary()),
             pa.array(full, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), listed),
-            pa.array([_packed(order[ends[b] : ends[b + 1]]) for b in full], pa.binary()),
+            pa.array([packed(order[ends[b] : ends[b + 1]]) for b in full], pa.binary()),
         ], names=schema.names)
 
     def texts() -> pa.RecordBatch:
@@ -107,7 +98,7 @@ def _split(batches: Batches, schema: pa.Schema, buckets: int) -> Batches:
                 for part in segments(text.as_py(), PART_CHARS)
             ]
             chars += len(text.as_py())
-            waiting.append(_packed(np.concatenate(codes)))
+            waiting.append(packed(np.concatenate(codes)))
             waiting_keys.append(batch.column("key").slice(at, 1))
             held += len(waiting[-1])
             full = chars > SECTION_CHARS or len(places) > SECTION_WORDS
@@ -138,8 +129,8 @@ def _encode_words(table: pa.Table, ranks_file: str) -> pa.Table:
     rows = np.cumsum([0, *lists.value_lengths().to_pylist()])
     counts, values = [], []
     for a, b in zip(rows[:-1], rows[1:]):
-        counts.append(_packed(sizes[which[a:b]]))
-        values.append(_packed(every[_ranges(starts[which[a:b]], sizes[which[a:b]])]))
+        counts.append(packed(sizes[which[a:b]]))
+        values.append(packed(every[_ranges(starts[which[a:b]], sizes[which[a:b]])]))
     return pa.table({"section": table.column("section"), "places": table.column("places"), "counts": pa.array(counts, pa.binary()), "ids": pa.array(values, pa.binary())})
 
 
@@ -159,7 +150,7 @@ class SectionIds:
         store, path = fs.FileSystem.from_uri(f"{folder}/section={section}")
         files = [f.path for f in store.get_file_info(fs.FileSelector(path)) if f.path.endswith(".parquet")]
         rows = pa.concat_tables([pq.ParquetFile(f, filesystem=store).read() for f in files])
-        column = lambda name: np.concatenate([_unpacked(v) for v in rows.column(name).to_pylist()]).astype(np.int64)
+        column = lambda name: np.concatenate([unpacked(v) for v in rows.column(name).to_pylist()]).astype(np.int64)
         places, counts, self.ids = column("places"), column("counts"), column("ids")
         self.starts, self.counts = np.empty(len(places), np.int64), np.empty(len(places), np.int64)
         self.starts[places], self.counts[places] = np.cumsum(counts) - counts, counts
@@ -181,7 +172,7 @@ def _assemble(batches: Batches, folder: str) -> Batches:
         for at, (section, packed) in enumerate(zip(batch.column("section").to_pylist(), batch.column("positions").to_pylist())):
             if packed and section != known:
                 known, words = section, SectionIds(folder, section)
-            found.append(words.of(_unpacked(packed)) if packed else np.empty(0, np.int64))
+            found.append(words.of(unpacked(packed)) if packed else np.empty(0, np.int64))
             size += 4 * len(found[-1])
             if size > BATCH_BYTES:
                 yield rows(at + 1)
