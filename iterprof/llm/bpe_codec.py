@@ -43,7 +43,7 @@ BATCH_BYTES = 1 << 22
 BUCKET_WORDS = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
-SECTIONS = "key {key}, section long, positions binary, bucket long, words array<string>, places binary"
+SECTIONS = "key {key}, section long, positions binary, bucket long, words binary, sizes binary, places binary"
 
 
 @lru_cache(maxsize=2)
@@ -64,7 +64,8 @@ def _encoder(ranks_file: str):
 
 def _split(batches: Batches, schema: pa.Schema, buckets: int) -> Batches:
     """A row per text with its word positions, and per section and bucket a
-    row with the words that belong there and their places in the section."""
+    row with the words that belong there: their bytes in one piece, their sizes
+    and their places in the section."""
     import regex
 
     find = regex.compile(PATTERN).findall
@@ -76,18 +77,20 @@ def _split(batches: Batches, schema: pa.Schema, buckets: int) -> Batches:
         ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
         full = np.flatnonzero(np.diff(ends))
         listed = pa.array(places, pa.string()).take(pa.array(order))
-        offsets = np.append(ends[full], ends[-1]).astype(np.int32)
+        at = np.frombuffer(listed.buffers()[1], np.int32)[: len(listed) + 1]
+        data = memoryview(listed.buffers()[2] or b"")
+        parts = [(at[ends[b] : ends[b + 1] + 1], order[ends[b] : ends[b + 1]]) for b in full]
         return pa.RecordBatch.from_arrays([
             pa.nulls(len(full), schema.field("key").type), pa.array([section] * len(full), pa.int64()), pa.nulls(len(full), pa.binary()),
-            pa.array(full, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), listed),
-            pa.array([packed(order[ends[b] : ends[b + 1]]) for b in full], pa.binary()),
+            pa.array(full, pa.int64()), pa.array([data[a[0] : a[-1]].tobytes() for a, _ in parts], pa.binary()),
+            pa.array([packed(np.diff(a)) for a, _ in parts], pa.binary()), pa.array([packed(o) for _, o in parts], pa.binary()),
         ], names=schema.names)
 
     def texts() -> pa.RecordBatch:
         keys = pa.concat_arrays(waiting_keys)
         return pa.RecordBatch.from_arrays([
             keys, pa.array([section] * len(keys), pa.int64()), pa.array(waiting, pa.binary()),
-            *(pa.nulls(len(keys), schema.field(c).type) for c in ("bucket", "words", "places")),
+            *(pa.nulls(len(keys), schema.field(c).type) for c in ("bucket", "words", "sizes", "places")),
         ], names=schema.names)
 
     waiting, waiting_keys, held = [], [], 0
@@ -118,15 +121,17 @@ def _split(batches: Batches, schema: pa.Schema, buckets: int) -> Batches:
 def _encode_words(table: pa.Table, ranks_file: str) -> pa.Table:
     """Ids of the words of one bucket, each distinct word encoded once; a row
     per section with its places, the ids of each and how many they are."""
-    lists = table.column("words").combine_chunks()
-    coded = lists.flatten().dictionary_encode()
+    lengths = [unpacked(v) for v in table.column("sizes").to_pylist()]
+    at = np.cumsum(np.concatenate([[0], *lengths]), dtype=np.int64)
+    data = b"".join(table.column("words").to_pylist())
+    coded = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(data)).dictionary_encode()
     encode = _encoder(ranks_file).encode_ordinary
     ids = [encode(w) for w in coded.dictionary.to_pylist()]
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
     every = np.concatenate([np.array(i, np.int64) for i in ids])
     which = coded.indices.to_numpy()
     starts = np.cumsum(sizes) - sizes
-    rows = np.cumsum([0, *lists.value_lengths().to_pylist()])
+    rows = np.cumsum([0, *map(len, lengths)])
     counts, values = [], []
     for a, b in zip(rows[:-1], rows[1:]):
         counts.append(packed(sizes[which[a:b]]))
@@ -203,7 +208,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: st
     texts.mapInArrow(lambda b: _split(b, arrow, buckets), declared).write.option("compression", "zstd").parquet(path)
     sections = spark.read.parquet(path)
 
-    lists = sections.where("bucket is not null").select("section", "bucket", "words", "places")
+    lists = sections.where("bucket is not null").select("section", "bucket", "words", "sizes", "places")
     coded = lists.groupBy("bucket").applyInArrow(
         lambda table: _encode_words(table, ranks_file), "section long, places binary, counts binary, ids binary"
     )
