@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from iterprof.names import DEFAULT_WALL_DIVISORS, JIT_MODULES, METRIC_COLUMNS
+from iterprof.names import DEFAULT_WALL_DIVISORS, GROUP_COLUMNS, JIT_MODULES, METRIC_COLUMNS
 from iterprof.sources.report_writer import materialize
 
 # Keys of a per-function, per-iteration total.
@@ -30,6 +30,16 @@ def latest_batches(samples: DataFrame) -> DataFrame:
     return samples.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
 
 
+def newest_loads(samples: DataFrame) -> DataFrame:
+    """The newest load of every path: ``path, batch_id``, its group and
+    ``ingested_at``.  Records become one row per load on the map side, so the
+    choice of the newest works on few rows."""
+    group = list(GROUP_COLUMNS)
+    loads = samples.groupBy("path", "batch_id", *group).agg(F.max("ingested_at").alias("ingested_at"))
+    newest = F.max_by(F.struct("batch_id", *group, "ingested_at"), "batch_id").alias("load")
+    return loads.groupBy("path").agg(newest).select("path", "load.*")
+
+
 def current_records(samples: DataFrame) -> DataFrame:
     """Rows of each path's newest batch, every column unchanged.
 

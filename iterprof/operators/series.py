@@ -50,6 +50,12 @@ def sized_totals(totals: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
+def _by_function(sized: DataFrame) -> DataFrame:
+    """Deal rows out by function.  A join with the group sizes may leave all
+    rows of a group in one task, and later steps would keep them there."""
+    return sized.repartition(*G, *KEY)
+
+
 def function_series(
     totals: DataFrame,
     sizes: DataFrame,
@@ -64,9 +70,7 @@ def function_series(
     with its ``n``.  With ``fill`` absent iterations and NULL or NaN totals
     become 0, otherwise they stay NULL.
     """
-    grouped = (
-        sized_totals(totals, sizes).groupBy(*G, *KEY, "n").agg(_packed_iterations(metrics))
-    )
+    grouped = _by_function(sized_totals(totals, sizes)).groupBy(*G, *KEY, "n").agg(_packed_iterations(metrics))
     return _dense_arrays(grouped, metrics, fill).select(*G, *KEY, "n", *metrics)
 
 
@@ -112,7 +116,7 @@ def function_summary(
     sums the deviations (and packs the arrays), with the absent iterations'
     zeros added in closed form.
     """
-    sized = sized_totals(totals, sizes)
+    sized = _by_function(sized_totals(totals, sizes))
     xs = {m: F.coalesce(F.nanvl(F.col(m), F.lit(0.0)), F.lit(0.0)) for m in metrics}
     w = Window.partitionBy(*G, *KEY)
     with_mean = sized.withColumns(

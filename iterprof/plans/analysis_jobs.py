@@ -40,14 +40,10 @@ def top_functions(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` named functions with the highest mean CPU time per group,
     with their share of the group's CPU time."""
     totals, sizes = _cpu_series(spark, root)
-    sized = sized_totals(totals, sizes)
-    group_total = sized.groupBy(*G).agg(F.sum("cpu_time").alias("_total"))
-    per_fn = (
-        sized.where(F.col("function_full").isNotNull())
-        .groupBy(*G, "function_full", "n")
-        .agg(F.sum("cpu_time").alias("_sum"))
-    )
-    j = join_small(per_fn, group_total, G).select(
+    sums = sized_totals(totals, sizes).groupBy(*G, "function_full", "n").agg(F.sum("cpu_time").alias("_sum"))
+    sums = materialize(sums, "function_sums")
+    group_total = sums.groupBy(*G).agg(F.sum("_sum").alias("_total"))
+    j = join_small(sums.where(F.col("function_full").isNotNull()), group_total, G).select(
         *G,
         "function_full",
         (F.coalesce(F.col("_sum"), F.lit(0.0)) / F.col("n")).alias("avg_cpu_time"),
@@ -77,7 +73,7 @@ def skewed_functions(
 
 
 def _iteration_grid(sizes: DataFrame) -> DataFrame:
-    return sizes.select(*G, F.explode(F.sequence(F.lit(1), F.col("n"))).alias("iteration"))
+    return sizes.select(*G, "n", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("iteration"))
 
 
 def iteration_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -124,9 +120,7 @@ def _group_iteration_cpu(spark: SparkSession, root: str) -> DataFrame:
     """CPU total of every iteration ``1..n`` of every reported group."""
     samples, files = common.samples(spark, root), common.files(spark, root)
     per_it = current_totals(samples, ["cpu_time"], keys=[*G, "iteration"])
-    grid = _iteration_grid(group_sizes(files)).join(
-        group_sizes(files), G
-    )
+    grid = _iteration_grid(group_sizes(files))
     return join_small(grid, per_it, [*G, "iteration"], "left").select(
         *G, "n", "iteration", F.coalesce("cpu_time", F.lit(0.0)).alias("cpu")
     )
@@ -182,9 +176,11 @@ def compare_tests(spark: SparkSession, root: str) -> DataFrame:
     baseline, so the output grows linearly with the tests.
     """
     totals, sizes = _cpu_series(spark, root)
+    sizes = materialize(sizes, "report_groups")
     rep = function_summary(
         totals.where(F.col("function_full").isNotNull()), sizes, ["cpu_time"]
     ).select(*G, "function_full", "avg_cpu_time", "skew_cpu_time")
+    rep = materialize(rep, "function_profiles")
     tests = sizes.groupBy("campaign", "query").agg(
         F.min("test_id").alias("base_test_id"), F.count("*").alias("tests")
     ).where(F.col("tests") >= 2)
@@ -223,7 +219,8 @@ def compare_tests(spark: SparkSession, root: str) -> DataFrame:
 
 def series_shape_features(series: DataFrame) -> DataFrame:
     """Scale-free features of each CPU series: coefficient of variation,
-    first iteration over the mean of the rest, sample skewness and the
+    first iteration over the mean of the rest (NULL if that is zero), first
+    iteration as a share of itself and that mean, sample skewness and the
     share of iterations where the function is present."""
     x = F.col("cpu_time")
     mean = series_mean(x)
@@ -239,9 +236,10 @@ def series_shape_features(series: DataFrame) -> DataFrame:
         "nameless_iteration",
         mean.alias("avg_cpu_time"),
         F.when(mean != 0, sd / mean).otherwise(0.0).alias("cv"),
-        F.when((F.size(x) >= 2) & (rest_mean != 0), F.element_at(x, 1) / rest_mean)
-        .otherwise(1.0)
-        .alias("first_to_rest"),
+        F.when(rest_mean != 0, F.element_at(x, 1) / rest_mean).alias("first_to_rest"),
+        F.when(F.element_at(x, 1) + rest_mean != 0, F.element_at(x, 1) / (F.element_at(x, 1) + rest_mean))
+        .otherwise(0.5)
+        .alias("first_share"),
         F.nanvl(series_skewness(x), F.lit(0.0)).alias("skew"),
         (F.size(F.filter(x, lambda v: v != 0)) / F.size(x)).alias("presence"),
     )
@@ -263,16 +261,14 @@ def cluster_function_series(
     series = function_series(totals, sizes, ["cpu_time"]).where(F.col("n") >= 2)
     feats = series_shape_features(series).where(F.col("avg_cpu_time") > F.lit(min_avg_cpu))
     label = (
-        F.when(F.col("first_to_rest") > 1.5, "warmup")
+        F.when(F.col("first_share") > 0.6, "warmup")
         .when(F.col("cv") <= 0.1, "steady")
         .when(F.col("cv") > 0.5, "erratic")
         .otherwise("variable")
     )
     feats = feats.withColumn("shape", label)
-    cols = ["cv", "first_to_rest", "skew", "presence"]
-    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(
-        feats.withColumn("first_to_rest", F.log1p(F.least(F.col("first_to_rest"), F.lit(1e6))))
-    )
+    cols = ["cv", "first_share", "skew", "presence"]
+    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
     vec = materialize(vec, "series_features")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     return model.transform(vec).select(
@@ -408,6 +404,7 @@ def campaign_regressions(spark: SparkSession, root: str) -> DataFrame:
     linearly with campaigns and functions.
     """
     totals, sizes = _cpu_series(spark, root)
+    sizes = materialize(sizes, "report_groups")
     sized = sized_totals(totals.where(F.col("function_full").isNotNull()), sizes)
     runs = sizes.groupBy("campaign", "query").agg(F.sum("n").alias("iterations"))
     order = Window.partitionBy("query").orderBy("campaign_date", "campaign")
@@ -418,6 +415,7 @@ def campaign_regressions(spark: SparkSession, root: str) -> DataFrame:
     avg = join_small(per_fn, runs.select("campaign", "query", "iterations"), ["campaign", "query"]).select(
         "campaign", "query", "function_full", (F.col("_cpu") / F.col("iterations")).alias("avg")
     )
+    avg = materialize(avg, "campaign_averages")
     pairs = runs.where(F.col("previous_campaign").isNotNull()).select(
         "query", "campaign", "campaign_date", "previous_campaign"
     )

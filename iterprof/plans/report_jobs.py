@@ -12,12 +12,14 @@ function of their own (``nameless_iteration = j``).
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iterprof.names import DEFAULT_WALL_DIVISORS, TIER_COLUMNS
+from iterprof.names import DEFAULT_WALL_DIVISORS, METRIC_COLUMNS, TIER_COLUMNS, WIDE_METRIC
 from iterprof.operators.catalog import group_sizes, record_catalog_problems
+from iterprof.operators.runs import query_list
 from iterprof.operators.samples import (
     check_wall_inputs,
     approx_wall_time,
@@ -28,8 +30,9 @@ from iterprof.operators.series import function_series, function_summary
 from iterprof.plans import common
 from iterprof.plans.common import PREAMBLE_SQL, skew_sql
 from iterprof.plans.report import profile_report as build_report
-from iterprof.plans.report import to_wide, widest_group
-from iterprof.sources.report_writer import materialize, scratch_dir, write_group_files
+from iterprof.plans.report import report_metrics
+from iterprof.plans.report_files import write_report_files
+from iterprof.sources.report_writer import materialize, scratch_dir
 
 log = logging.getLogger(__name__)
 
@@ -56,25 +59,42 @@ def _check_catalog(files: DataFrame, out: str) -> int:
     return count
 
 
-def profile_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The main job: per group, one row per function with CPU time and its
-    five tiers per iteration (arrays), their means and sample skewness.
+def written_report(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    wall_time: bool = False,
+    drop_tiers: bool = False,
+    include: Sequence[str] = (),
+) -> DataFrame:
+    """Compute the report with the given options, write its files below
+    ``out`` and return its rows.
 
-    Checks the file catalogue first and records every gap, repeated
-    iteration and bad name in ``out/_problems``, then writes one headed
-    ``|||``-delimited wide file per group below ``out``
-    (a fresh folder under the session's checkpoint directory by default),
-    replacing only those groups' earlier output.
+    Fails before any job if wall time is asked for and a tier column is
+    missing.  Checks the file catalogue next and records every gap, repeated
+    iteration and bad name in ``out/_problems``.
     """
+    if wall_time:
+        check_wall_inputs(common.stored_columns(spark, root, "hotspot_samples"), DEFAULT_WALL_DIVISORS)
     samples, files = _report_inputs(spark, root)
-    out = out or scratch_dir(spark, "profile_report")
     _check_catalog(files, out)
-    sizes = group_sizes(files)
-    metrics = ["cpu_time", *TIER_COLUMNS]
+    report = build_report(
+        samples, files, METRIC_COLUMNS, wall_time=wall_time, drop_tiers=drop_tiers, include=include
+    )
     # Materialised once in the shared checkpoint folder: both the files and
     # the returned rows read it instead of recomputing the report.
-    report = materialize(build_report(samples, files, metrics, sizes=sizes), "profile_report_rows")
-    write_group_files(to_wide(report, metrics, widest_group(sizes)), out)
+    report = materialize(report, "report_rows")
+    write_report_files(report, report_metrics(METRIC_COLUMNS, wall_time, drop_tiers), out)
+    return report
+
+
+def profile_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The main job: per group, one row per function with CPU time and its
+    five tiers per iteration (arrays), their means and sample skewness.
+    Writes one headed ``|||``-delimited wide file per group below ``out`` (a
+    fresh folder under the session's checkpoint directory by default),
+    replacing only those groups' earlier output."""
+    report = written_report(spark, root, out or scratch_dir(spark, "profile_report"))
     return report.select(
         *G,
         "function_full",
@@ -88,20 +108,10 @@ def profile_report(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def profile_report_wall(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The submitted configuration: CPU time and the wall-time estimate per
-    iteration, means and skewness, tier columns dropped.  Fails before any
-    job if a tier needed for wall time is missing; writes one wide file per
-    group with columns sorted by name."""
-    check_wall_inputs(common.stored_columns(spark, root, "hotspot_samples"), DEFAULT_WALL_DIVISORS)
-    samples, files = _report_inputs(spark, root)
+    """CPU time and the wall-time estimate per iteration, means and skewness,
+    tier columns dropped; written like :func:`profile_report`."""
     out = out or scratch_dir(spark, "profile_report_wall")
-    _check_catalog(files, out)
-    sizes = group_sizes(files)
-    report = build_report(
-        samples, files, ["cpu_time", *TIER_COLUMNS], wall_time=True, drop_tiers=True, sizes=sizes
-    )
-    report = materialize(report, "profile_report_wall_rows")
-    write_group_files(to_wide(report, ["cpu_time", "wall_time"], widest_group(sizes)), out)
+    report = written_report(spark, root, out, wall_time=True, drop_tiers=True)
     return report.select(
         *G,
         "function_full",
@@ -114,6 +124,44 @@ def profile_report_wall(spark: SparkSession, root: str, out: str | None = None)
     )
 
 
+def configured_report(
+    spark: SparkSession,
+    root: str,
+    include: str | None = "nightly",
+    wall_time: bool = True,
+    drop_tiers: bool = False,
+    dry_run: bool = False,
+    out: str | None = None,
+) -> DataFrame:
+    """The report with options: the queries of the named list ``include``
+    (every query without a name or with an empty list), wall time, dropped
+    tiers.  One row per function and metric.  A dry run prints the schema,
+    returns the rows of the first 20 functions and writes no report."""
+    named = query_list(common.query_filters(spark, root), include, "include")
+    # A list names queries, a few dozen at most.
+    labels = [r.query for r in named.where("query is not null").collect()]
+    metrics = report_metrics(METRIC_COLUMNS, wall_time, drop_tiers)
+    options = {"wall_time": wall_time, "drop_tiers": drop_tiers, "include": labels}
+    if dry_run:
+        if wall_time:
+            check_wall_inputs(common.stored_columns(spark, root, "hotspot_samples"), DEFAULT_WALL_DIVISORS)
+        report = build_report(*_report_inputs(spark, root), METRIC_COLUMNS, **options)
+        report = report.orderBy(*[F.col(c).asc_nulls_first() for c in KEY]).limit(20)
+        report.printSchema()
+    else:
+        report = written_report(spark, root, out or scratch_dir(spark, "configured_report"), **options)
+    rows = [
+        F.struct(
+            F.lit(WIDE_METRIC[m]).alias("metric"),
+            F.col(m).alias("series"),
+            F.col(f"avg_{m}").alias("average"),
+            F.col(f"skew_{m}").alias("skewness"),
+        )
+        for m in metrics
+    ]
+    return report.select(*KEY, F.inline(F.array(*rows)))
+
+
 def cpu_report(
     spark: SparkSession, root: str, min_cpu: float | None = None, series: bool = True
 ) -> DataFrame:
@@ -341,6 +389,24 @@ FROM dense GROUP BY campaign, query, test_id, function_full, ni
 """
 )
 
+# Rows of the chosen queries, one per function and metric.
+CONFIGURED_REPORT_SQL = (
+    PREAMBLE_SQL
+    + ",\nlong AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT campaign, query, test_id, function_full, ni, iteration, '{WIDE_METRIC[m]}' AS metric, {x} AS v FROM dense"
+        for x, m in zip(("c", "ti", "tp", "tk", "td", "tv", "w"), (*METRIC_COLUMNS, "wall_time"))
+    )
+    + f"""
+)
+SELECT campaign, query, test_id, function_full, ni AS nameless_iteration, metric,
+  list(v ORDER BY iteration) AS series, avg(v) AS average, {skew_sql('v')} AS skewness
+FROM long
+WHERE query IN (SELECT query FROM query_filters WHERE list_name = 'nightly' AND mode = 'include')
+GROUP BY campaign, query, test_id, function_full, ni, metric
+"""
+)
+
 PREVIEW_REPORT_SQL = (
     PREAMBLE_SQL
     + f"""

@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from iterprof.operators import runs as R
+from iterprof.operators.catalog import group_sizes
 from iterprof.plans import common
 from iterprof.sources.report_writer import scratch_dir
 
@@ -111,6 +112,13 @@ def fit_wall_weights(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def thread_scaling(spark: SparkSession, root: str) -> DataFrame:
+    """Functions' CPU time per iteration at every thread count, to find code
+    that costs more when run in parallel."""
+    sizes = group_sizes(common.files(spark, root))
+    return R.thread_scaling(common.runs(spark, root), sizes, common.samples(spark, root))
+
+
 # Run-name fields as SQL: first marker followed by digits and a non-digit.
 _PARSED_SQL = """
 parsed AS (
@@ -277,3 +285,41 @@ FROM f JOIN m2 USING (run_id)
 JOIN per_it w ON w.campaign = m2.campaign AND w.query = m2.query AND w.test_id = m2.test_id AND w.iteration = f.frame
 """
 )
+
+THREAD_SCALING_SQL = (
+    "WITH"
+    + common.CURRENT_SQL
+    + ","
+    + common.SIZES_SQL
+    + ","
+    + _PARSED_SQL
+    + """,
+m AS (
+  SELECT p.threads, p.campaign, p.q AS query,
+    CASE WHEN EXISTS (SELECT 1 FROM sizes g WHERE g.campaign = p.campaign AND g.query = p.q AND g.test_id = p.t) THEN p.t
+         WHEN EXISTS (SELECT 1 FROM sizes g WHERE g.campaign = p.campaign AND g.query = p.q AND g.test_id = 0) THEN 0
+    END AS test_id
+  FROM parsed p WHERE p.q IS NOT NULL AND p.it IS NOT NULL AND p.t IS NOT NULL
+),
+g AS (
+  SELECT campaign, query, test_id, max(threads) AS threads FROM m WHERE test_id IS NOT NULL
+  GROUP BY campaign, query, test_id HAVING count(*) = 1 AND max(threads) IS NOT NULL
+),
+gs AS (SELECT g.*, s.n FROM g JOIN sizes s USING (campaign, query, test_id)),
+its AS (SELECT query, threads, sum(n) AS iterations FROM gs GROUP BY query, threads),
+f AS (
+  SELECT c.query, gs.threads, c.function_full, sum(c.cpu_time) AS cpu
+  FROM cur c JOIN gs ON gs.campaign = c.campaign AND gs.query = c.query AND gs.test_id = c.test_id
+  WHERE c.function_full IS NOT NULL AND c.iteration BETWEEN 1 AND gs.n
+  GROUP BY c.query, gs.threads, c.function_full
+),
+a AS (
+  SELECT k.query, i.threads, k.function_full, i.iterations, coalesce(f.cpu, 0) / i.iterations AS avg_cpu_time
+  FROM (SELECT DISTINCT query, function_full FROM f) k JOIN its i ON i.query = k.query
+  LEFT JOIN f ON f.query = k.query AND f.threads = i.threads AND f.function_full = k.function_full
+)
+SELECT query, threads, function_full, iterations, avg_cpu_time,
+  avg_cpu_time / NULLIF(first_value(avg_cpu_time) OVER (PARTITION BY query, function_full ORDER BY threads), 0) AS ratio
+FROM a
+"""
+)

@@ -11,6 +11,7 @@ from iterprof.operators import samples as S
 from iterprof.operators.joins import join_small
 from iterprof.plans import common
 from iterprof.plans.common import CURRENT_SQL
+from iterprof.sources.report_writer import materialize
 
 G = ["campaign", "query", "test_id"]
 
@@ -77,19 +78,11 @@ def module_breakdown(spark: SparkSession, root: str) -> DataFrame:
 def late_loads(spark: SparkSession, root: str, days: float = 7) -> DataFrame:
     """Report files whose current content was loaded more than ``days``
     after the file was written, with the delay in hours."""
-    samples = common.samples(spark, root)
-    newest = samples.groupBy("path").agg(
-        F.max_by(F.struct("ingested_at", "campaign", "query"), "batch_id").alias("n")
-    )
+    newest = S.newest_loads(common.samples(spark, root))
     j = join_small(newest, common.files(spark, root).select("path", "modified_at"), "path")
-    delay = F.expr("timestampdiff(MICROSECOND, modified_at, n.ingested_at)") / F.lit(3_600_000_000.0)
+    delay = F.expr("timestampdiff(MICROSECOND, modified_at, ingested_at)") / F.lit(3_600_000_000.0)
     return j.select(
-        "path",
-        F.col("n.campaign").alias("campaign"),
-        F.col("n.query").alias("query"),
-        "modified_at",
-        F.col("n.ingested_at").alias("ingested_at"),
-        delay.alias("delay_hours"),
+        "path", "campaign", "query", "modified_at", "ingested_at", delay.alias("delay_hours")
     ).where(F.col("delay_hours") > F.lit(24.0 * days))
 
 
@@ -133,6 +126,7 @@ def approx_heavy_functions(spark: SparkSession, root: str, min_share: float = 0.
     per_fn = S.current_totals(
         common.samples(spark, root), ["cpu_time"], keys=["query", "function_full"]
     )
+    per_fn = materialize(per_fn, "function_sums")
     per_query = per_fn.groupBy("query").agg(F.sum("cpu_time").alias("total"))
     j = join_small(per_fn.where(F.col("function_full").isNotNull()), per_query, "query")
     share = F.when(F.col("total") != 0, F.col("cpu_time") / F.col("total"))

@@ -85,6 +85,19 @@ def write_group_files(
     )
 
 
+def write_group_text(rows: DataFrame, out: str, group_cols: Sequence[str] = GROUP_COLUMNS) -> None:
+    """Write ready lines (column ``value``) into the folders that
+    :func:`write_group_files` uses, replacing only the groups in ``rows``."""
+    cols = list(group_cols)
+    (
+        rows.repartition(*cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*cols)
+        .text(out)
+    )
+
+
 def read_group_files(
     spark: SparkSession,
     out: str,

@@ -11,9 +11,9 @@ tables in a state folder:
   a micro-batch replayed after a restart replaces its own earlier copy
   instead of adding to it; refreshing one query's results reads only that
   query's folders.
-* ``latest/bucket=<b>/``: per path, the newest ``batch_id`` seen,
-  hash-bucketed by path.  Only the buckets a micro-batch touches are
-  rewritten, and a late older batch never wins.
+* ``latest/epoch=<id>/``: the newest ``batch_id`` per path that the
+  micro-batch brought, replaced alike on a replay.  A path's newest batch is
+  the highest of all epochs, so a late older batch never wins.
 
 The current view is the log restricted to each path's newest batch: a semi
 join, computed whenever it is read.  Restarts resume from
@@ -33,14 +33,6 @@ from pyspark.sql.utils import AnalysisException
 from iterprof.names import METRIC_COLUMNS
 from iterprof.operators.joins import join_small
 from iterprof.operators.samples import TOTAL_KEYS
-from iterprof.sources.report_writer import materialize
-
-LATEST_BUCKETS = 64
-
-
-def _bucket(col: str = "path"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(LATEST_BUCKETS)).cast("int")
-
 
 def _overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     (
@@ -65,21 +57,10 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
-def update_latest(batch: DataFrame, state: str, epoch: int) -> None:
-    """Fold the micro-batch's ``(path, batch_id)`` pairs into the newest
-    index, rewriting only the buckets it touches."""
-    spark = batch.sparkSession
-    arrived = (
-        batch.groupBy("path").agg(F.max("batch_id").alias("batch_id")).withColumn("bucket", _bucket())
-    )
-    old = _read(spark, f"{state}/latest")
-    if old is not None:
-        touched = arrived.select("bucket").distinct()
-        old = join_small(old, touched, "bucket", "left_semi")
-        arrived = old.unionByName(arrived)
-    newest = arrived.groupBy("bucket", "path").agg(F.max("batch_id").alias("batch_id"))
-    # Materialise before overwriting the buckets it was read from.
-    _overwrite_partitions(materialize(newest, "stream_latest"), f"{state}/latest", ["bucket"])
+def record_loads(batch: DataFrame, state: str, epoch: int) -> None:
+    """Note which loads the micro-batch brought."""
+    loads = batch.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
+    _overwrite_partitions(loads.withColumn("epoch", F.lit(epoch).cast("bigint")), f"{state}/latest", ["epoch"])
 
 
 def current_view(spark: SparkSession, state: str, where: Column | None = None) -> DataFrame | None:
@@ -91,19 +72,24 @@ def current_view(spark: SparkSession, state: str, where: Column | None = None) -
         return None
     if where is not None:
         log = log.where(where)
-    keys = latest.select("path", "batch_id")
+    keys = latest.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
     return join_small(log, keys, ["path", "batch_id"], "left_semi")
 
 
 def _sink(state: str, shape: Callable[[DataFrame], DataFrame], after=None):
     def handle(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
-            return
-        logged = shape(batch).withColumn("epoch", F.lit(epoch).cast("bigint"))
-        _overwrite_partitions(logged, f"{state}/log", ["campaign", "query", "epoch"])
-        update_latest(batch, state, epoch)
-        if after is not None:
-            after(batch, epoch)
+        # Kept while it is handled, so that its files are read once.
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            logged = shape(batch).withColumn("epoch", F.lit(epoch).cast("bigint"))
+            _overwrite_partitions(logged, f"{state}/log", ["campaign", "query", "epoch"])
+            record_loads(batch, state, epoch)
+            if after is not None:
+                after(batch, epoch)
+        finally:
+            batch.unpersist()
 
     return handle
 
@@ -154,24 +140,14 @@ def function_totals(spark: SparkSession, state: str, where: Column | None = None
     return view.groupBy(*TOTAL_KEYS).agg(*[F.sum(m).alias(m) for m in METRIC_COLUMNS])
 
 
-# Above this many touched queries in one micro-batch the log is read whole
-# and narrowed by the join alone.
-MAX_FOLDER_FILTER = 1000
-
-
-def _folders_of(batch: DataFrame) -> Column | None:
-    """A condition selecting the log folders of the (campaign, query) pairs
-    a micro-batch touched.  The pairs are few (the queries of the files
-    that arrived), so they are listed on the driver and become a partition
-    filter of the log scan."""
-    pairs = batch.select("campaign", "query").distinct().limit(MAX_FOLDER_FILTER + 1).collect()
-    if not pairs or len(pairs) > MAX_FOLDER_FILTER:
-        return None
-    cond = None
-    for p in pairs:
-        one = (F.col("campaign") == p.campaign) & (F.col("query") == p.query)
-        cond = one if cond is None else cond | one
-    return cond
+def _folders_of(batch: DataFrame) -> Column:
+    """A condition on the log's folders that holds for every campaign and
+    query a micro-batch touched.  Their names, at most one pair per arrived
+    file, are listed on the driver and become a partition filter of the log
+    scan."""
+    pairs = batch.select("campaign", "query").distinct().collect()
+    campaigns, queries = ({p[i] for p in pairs} for i in (0, 1))
+    return F.col("campaign").isin(campaigns) & F.col("query").isin(queries)
 
 
 def maintain_profile_report(

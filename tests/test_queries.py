@@ -27,6 +27,8 @@ CHECKED = [
     (run_jobs.run_export_status, run_jobs.RUN_EXPORT_STATUS_SQL),
     (run_jobs.frame_time_summary, run_jobs.FRAME_TIME_SUMMARY_SQL),
     (run_jobs.frame_coverage, run_jobs.FRAME_COVERAGE_SQL),
+    (run_jobs.thread_scaling, run_jobs.THREAD_SCALING_SQL),
+    (report_jobs.configured_report, report_jobs.CONFIGURED_REPORT_SQL),
     (run_jobs.wall_time_vs_frames, run_jobs.WALL_TIME_VS_FRAMES_SQL),
     (sample_jobs.upsert_samples_by_file, sample_jobs.UPSERT_SAMPLES_BY_FILE_SQL),
     (sample_jobs.module_breakdown, sample_jobs.MODULE_BREAKDOWN_SQL),
@@ -141,8 +143,10 @@ def test_cluster_labels_follow_rules(spark, sf001):
     rows = analysis_jobs.cluster_function_series(spark, sf001).collect()
     assert rows
     for r in rows:
-        if r.first_to_rest > math.log1p(1.5):
+        if r.first_to_rest is None:
             assert r.shape == "warmup"
+        elif abs(r.first_to_rest - 1.5) > 1e-9:
+            assert (r.shape == "warmup") == (r.first_to_rest > 1.5)
         assert 0 <= r.cluster < 4
 
 
