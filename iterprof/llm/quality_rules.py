@@ -301,4 +301,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that the rules reject, all columns
     unchanged.  Rows without a doc_id cannot be told apart and stay."""
     rejected = judge_documents(docs, labels).where("not kept").select("doc_id").distinct()
+    # Written first, so that Spark knows its size and, where it is small,
+    # leaves the texts where they are.
+    rejected = materialize(rejected, "rejected")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
