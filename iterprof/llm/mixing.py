@@ -1,14 +1,18 @@
-"""Mixing sources to target weights by proportionate-fair scheduling.
-
-Every source's documents are dealt into blocks.  A source with target weight
-``w`` releases its k-th block at slot ``floor(k / w)`` and must have placed it
-by slot ``ceil((k + 1) / w)``.  Placing, slot by slot, the released block with
-the earliest deadline keeps every source within one block of its target
-share at every point, so any prefix of the mixture has the right weights.
-
-Weights are whole numbers of slots per *frame*; the schedule repeats frame by
-frame, so only one frame is worked out and every block finds its slot by its
-number.  All of it is built-in functions.
+"""Mixing sources to target weights by fair halving.
+
+Every source's documents are dealt into blocks, and the sources are the leaves
+of a binary tree.  Each node shares its slots between its two sides in
+proportion to their weights, rounded to the nearest whole number at every
+point.  So the slot of a block follows from its number by one division per
+level: nothing is scheduled in sequence, weights are exact however long the
+mixture is, and a source may be as small as it likes.
+
+A source's distance from its target share is at most half a block for its own
+node, plus its part of what the nodes above are off.  Sources of similar weight
+sit together, and heavier ones nearer to the root, so these parts shrink fast:
+with up to three sources every prefix is within one block of the targets, with
+thousands usually too, and within two otherwise.  All of it is built-in
+functions.
 """
 
 from __future__ import annotations
@@ -21,7 +25,8 @@ from iterprof.sources.report_writer import materialize
 from iterprof.sources.tables import table_path
 
 BLOCK_ROWS = 16
-FRAME_SLOTS = 1024
+# Weights are whole numbers of this part of the total.
+UNITS = 1 << 36
 # Size exponent of the default weights: between 0 (equal shares) and 1
 # (shares as the corpus has them).
 SMOOTHING = 0.7
@@ -34,8 +39,9 @@ def source_key(source: Column) -> Column:
     return F.when(source.isNull(), "null").otherwise(F.concat(F.lit("="), source.cast("string")))
 
 
-def _quotas(sizes: DataFrame, weights: DataFrame | None, frame_slots: int) -> DataFrame:
-    """Slots per frame of each source: at least one, else in proportion."""
+def _weights(sizes: DataFrame, weights: DataFrame | None) -> DataFrame:
+    """Target weight of each source in units; at least one, so that sources
+    without a weight come last."""
     if weights is None:
         shares = sizes.select("source_key", F.pow("rows", F.lit(SMOOTHING)).alias("share"))
     else:
@@ -44,44 +50,37 @@ def _quotas(sizes: DataFrame, weights: DataFrame | None, frame_slots: int) -> Da
         shares = sizes.join(given, "source_key", "left").select("source_key", F.greatest(F.coalesce("share", F.lit(0.0)), F.lit(0.0)).alias("share"))
     total = shares.agg(F.sum("share")).scalar()
     portion = F.when(total > 0, F.col("share") / total).otherwise(F.lit(0.0))
-    return shares.select("source_key", F.greatest(F.lit(1), F.round(portion * frame_slots)).cast("int").alias("quota"))
+    return shares.select("source_key", F.greatest(F.lit(1), F.round(portion * UNITS)).cast("long").alias("weight"))
 
 
-def edf_frame(quotas: DataFrame) -> DataFrame:
-    """One frame of the schedule: rows (source_key, nth, slot, quota,
-    frame_slots) for the nth block of a source within the frame.
+def source_paths(weights: DataFrame) -> DataFrame:
+    """Way of each source to the root of the tree: rows (source_key, weight,
+    total, path), where ``path`` has the nodes that share their slots, from the
+    source upwards, as (node's weight, own side's weight, 1 if on the left).
 
-    ``quotas (source_key, quota)`` has one row per source.  A fold over the
-    slots keeps, per source, how many blocks are placed, and takes the
-    released block with the earliest deadline (ties: first source by name).
+    Sources of a weight class (a power of two) are split by the bits of a
+    hash.  The classes hang on a chain, the heaviest at the root.
     """
-    one = quotas.agg(
-        F.sort_array(F.collect_list(F.struct("source_key", "quota"))).alias("s"), F.sum("quota").cast("int").alias("slots")
-    ).where("slots > 0")
-    # Of every source: 0 if its next block is released by slot t and belongs
-    # to this frame (else 1), then the block's deadline, then the source.
-    fold = """
-      aggregate(
-        sequence(0, slots - 1),
-        named_struct('placed', transform(s, x -> 0), 'order', cast(array() as array<int>)),
-        (a, t) -> transform(
-          array(array_min(transform(s, (x, i) -> struct(
-            if(a.placed[i] < x.quota and (1L * a.placed[i] * slots) div x.quota <= t, 0, 1) as waits,
-            ((a.placed[i] + 1L) * slots + x.quota - 1) div x.quota as deadline,
-            i as source))).source),
-          next -> named_struct(
-            'placed', transform(a.placed, (p, i) -> if(i = next, p + 1, p)),
-            'order', concat(a.order, array(next))))[0]
-      ).order"""
-    placed = one.select("s", "slots", F.expr(fold).alias("order"))
-    rows = placed.select("s", "slots", F.posexplode("order").alias("slot", "i"))
-    nth = F.row_number().over(Window.partitionBy("i").orderBy("slot")) - 1
-    return rows.select(
-        F.expr("s[i].source_key").alias("source_key"),
-        nth.alias("nth"),
-        "slot",
-        F.expr("s[i].quota").alias("quota"),
-        F.col("slots").alias("frame_slots"),
+    # A node is (class, level, prefix): levels 0 to 64 hold the class's sources
+    # by so many bits of their hash, level -1 the class and all lighter ones.
+    known = weights.select("source_key", "weight", F.expr("cast(floor(log2(weight)) as int)").alias("class"), F.xxhash64("source_key", F.lit("tree")).alias("at"))
+    bits = known.select("class", "weight", "at", F.explode(F.sequence(F.lit(0), F.lit(64))).alias("level"))
+    prefix = "if(level = 0, 0L, shiftrightunsigned(at, 64 - level))"
+    nodes = bits.groupBy("class", "level", F.expr(prefix).alias("prefix")).agg(F.sum("weight").alias("own"))
+    steps = known.select("source_key", "class", "at", F.explode(F.sequence(F.lit(0), F.lit(64))).alias("level")).withColumn("prefix", F.expr(prefix))
+    ways = steps.join(nodes, ["class", "level", "prefix"]).groupBy("source_key").agg(F.sort_array(F.collect_list(F.struct("level", "own", (F.col("prefix") % 2 == 0).cast("int").alias("left")))).alias("way"))
+    # At most 37 classes, whatever the number of sources.
+    classes = weights.groupBy(F.expr("cast(floor(log2(weight)) as int)").alias("class")).agg(F.sum("weight").alias("own"))
+    chain = classes.agg(F.sort_array(F.collect_list(F.struct("class", "own"))).alias("chain"))
+    below = "aggregate(filter(chain, y -> y.class <= {0}), 0L, (a, y) -> a + y.own)"
+    within = "transform(sequence(64, 1, -1), i -> struct(way[i - 1].own as node, way[i].own as own, way[i].left as left))"
+    leave = f"array(struct({below.format('class')} as node, way[0].own as own, 1 as left))"
+    above = f"transform(filter(chain, x -> x.class > class), x -> struct({below.format('x.class')} as node, {below.format('x.class')} - x.own as own, 0 as left))"
+    return known.join(ways, "source_key").crossJoin(chain).select(
+        "source_key",
+        "weight",
+        F.expr("aggregate(chain, 0L, (a, x) -> a + x.own)").alias("total"),
+        F.expr(f"filter(concat({within}, {leave}, {above}), x -> x.node > x.own)").alias("path"),
     )
 
 
@@ -91,15 +90,16 @@ def schedule_rows(
     key: str = "doc_id",
     weights: DataFrame | None = None,
     block_rows: int = BLOCK_ROWS,
-    frame_slots: int = FRAME_SLOTS,
+    frame_slots: int | None = None,
 ) -> DataFrame:
     """Give every row of ``docs`` its place in the mixture.
 
     Returns ``row`` (the whole input row as a struct, so no column name can
     clash), ``block`` (number of its block within the source), ``slot`` (the
-    block's place in the mixture), ``release`` and ``deadline``.  Read in slot
-    order, each source that still has blocks is within one block of its
-    target share.
+    block's place in the mixture), ``release`` and ``deadline``: the slots
+    between which a block keeps its source within one block of its target
+    share.  Weights hold over the whole mixture, so ``frame_slots`` changes
+    nothing; it is accepted for existing callers.
 
     ``weights (source, weight)`` gives the targets; by default they grow with
     the source's rows to the power 0.7.  No row is dropped or repeated: when
@@ -122,21 +122,21 @@ def schedule_rows(
     before = Window.partitionBy("source_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = materialize(light.groupBy("source_key", part).agg(F.count(F.lit(1)).alias("rows")), "mix_sizes")
     offsets = sizes.select("source_key", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
-    quotas = _quotas(sizes.groupBy("source_key").agg(F.sum("rows").alias("rows")), weights, frame_slots)
-    frame = materialize(edf_frame(quotas), "mix_frame")
+    paths = materialize(source_paths(_weights(sizes.groupBy("source_key").agg(F.sum("rows").alias("rows")), weights)), "mix_paths")
 
     within = F.row_number().over(Window.partitionBy("source_key", "part").orderBy("at"))
     ranked = tagged.withColumn("part", part).withColumn("within", within)
     block = F.expr(f"(offset + within - 1) div {int(block_rows)}")
-    blocks = ranked.join(offsets, ["source_key", "part"]).select("row", "source_key", block.alias("block"))
-    quota = frame.select("source_key", "quota", "frame_slots").distinct()
-    numbered = blocks.join(F.broadcast(quota), "source_key").withColumn("nth", F.expr("cast(block % quota as int)"))
-    return numbered.join(F.broadcast(frame.select("source_key", "nth", F.col("slot").alias("place"))), ["source_key", "nth"]).select(
+    blocks = ranked.join(offsets.join(paths, "source_key"), ["source_key", "part"]).withColumn("block", block)
+    # Products of slots and weights can pass 64 bits.
+    wide = "cast({} as decimal(20, 0))"
+    slot = f"aggregate(path, block, (k, x) -> ({wide.format('2 * k + 1')} * x.node - x.left) div (2 * x.own))"
+    return blocks.select(
         "row",
         "block",
-        F.expr("(block div quota) * frame_slots + place").alias("slot"),
-        F.expr("(block * frame_slots) div quota").alias("release"),
-        F.expr("((block + 1) * frame_slots + quota - 1) div quota").alias("deadline"),
+        F.expr(slot).alias("slot"),
+        F.expr(f"({wide.format('block')} * total) div weight").alias("release"),
+        F.expr(f"({wide.format('block + 1')} * total + weight - 1) div weight").alias("deadline"),
     )
 
 
