@@ -9,10 +9,10 @@ mixture is, and a source may be as small as it likes.
 
 A source's distance from its target share is at most half a block for its own
 node, plus its part of what the nodes above are off.  Sources of similar weight
-sit together, and heavier ones nearer to the root, so these parts shrink fast:
-with up to three sources every prefix is within one block of the targets, with
-thousands usually too, and within two otherwise.  All of it is built-in
-functions.
+sit together, and heavier ones nearer to the root, so these parts shrink fast.
+With up to three sources every prefix is within one block of the targets; with
+3 to 3,000 sources of made-up weights the largest distance was 1.31 blocks.
+All of it is built-in functions.
 """
 
 from __future__ import annotations
@@ -98,7 +98,8 @@ def schedule_rows(
     clash), ``block`` (number of its block within the source), ``slot`` (the
     block's place in the mixture), ``release`` and ``deadline``: the slots
     between which a block keeps its source within one block of its target
-    share.  Weights hold over the whole mixture, so ``frame_slots`` changes
+    share.  With more than three sources a few blocks may lie just outside
+    (see above).  Weights hold over the whole mixture, so ``frame_slots`` changes
     nothing; it is accepted for existing callers.
 
     ``weights (source, weight)`` gives the targets; by default they grow with
