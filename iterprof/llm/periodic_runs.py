@@ -31,6 +31,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from iterprof.llm.words import split_words
+
 Batches = Iterator[pa.RecordBatch]
 
 MIN_WORDS = 12
@@ -127,12 +129,7 @@ def _describe(batches: Batches) -> Batches:
 
 
 def _described(keys: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-    # Splits at blanks, tabs and line ends, and leaves empty pieces.
-    split = pc.ascii_split_whitespace(texts)
-    pieces = split.flatten()
-    full = pc.not_equal(pieces, "").to_numpy(zero_copy_only=False)
-    ends = np.cumsum(np.append(0, full))[np.cumsum(np.append(0, pc.list_value_length(split).to_numpy()))]
-    words = pieces.filter(pa.array(full))
+    words, ends = split_words(texts)
     text = np.repeat(np.arange(len(texts)), np.diff(ends))
     start, end, period = find_runs(words.dictionary_encode().indices.to_numpy(), text)
 
@@ -143,7 +140,8 @@ def _described(keys: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(kept))[ends].astype(np.int32), words.filter(pa.array(kept)))
     runs = pa.StructArray.from_arrays([pa.array(v) for v in (start - ends[text[start]], end - start, period)], ["start", "length", "period"])
     runs = pa.ListArray.from_arrays(np.searchsorted(start, ends).astype(np.int32), runs)
-    return pa.RecordBatch.from_arrays([keys, runs, pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())], ["key", "runs", "collapsed"])
+    collapsed = pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
+    return pa.RecordBatch.from_arrays([keys, runs, collapsed], ["key", "runs", "collapsed"])
 
 
 def periodic_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

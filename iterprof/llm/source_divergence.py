@@ -19,32 +19,52 @@ with the number of terms in use, not with the number of documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from iterprof.llm.words import split_words
 from iterprof.sources.report_writer import materialize, scratch_dir
 from iterprof.sources.tables import table_path
 
 UNIT = 1_000_000_000
 MIN_DOCS = 10
 TOP_TERMS = 10
-# Everything but ASCII letters and characters beyond ASCII parts two terms.
-GAP = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Bytes of a text as terms have them: A-Z as a-z, and a blank for all else in
+# ASCII.  Characters beyond ASCII are letters.
+LETTERS = np.arange(256, dtype=np.uint8)
+LETTERS[65:91] += 32
+LETTERS[[*range(65), *range(91, 97), *range(123, 128)]] = 32
 # Parts a term from its language; no term contains it.
 MARK = "\0"
 GROUP = ["lang", "source"]
 VECTORS = "lang string, source string, counts struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, lang, source = (batch.column(c).cast(pa.large_string()).fill_null("") for c in ("text", "lang", "source"))
+        _, offsets, data = texts.buffers()
+        folded = pa.py_buffer(LETTERS[np.frombuffer(data or b"", np.uint8)])
+        words, starts = split_words(pa.LargeStringArray.from_buffers(len(texts), offsets, folded, offset=texts.offset))
+        of = pa.array(np.repeat(np.arange(len(texts)), np.diff(starts)))
+        named = pc.binary_join_element_wise(lang.take(of), words, pa.scalar(MARK, pa.large_string()))
+        terms = pa.ListArray.from_arrays(starts.astype(np.int32), named.cast(pa.string()))
+        yield pa.RecordBatch.from_arrays([lang.cast(pa.string()), source.cast(pa.string()), terms], [*GROUP, "terms"])
+
+
 def document_vectors(docs: DataFrame, min_docs: int = MIN_DOCS) -> tuple[DataFrame, DataFrame]:
     """Sparse term counts of every row of ``docs (text, lang, source)``, as
     (lang, source, indices, values), and the vocabulary as (index, lang, term)."""
     spark = docs.sparkSession
-    text, lang, source = (F.coalesce(F.col(c), F.lit("")) for c in ("text", "lang", "source"))
-    words = F.filter(F.split(F.translate(text, UPPER, LOWER), GAP), lambda w: w != "")
-    tokens = docs.select(lang.alias("lang"), source.alias("source"), F.transform(words, lambda w: F.concat(lang, F.lit(MARK), w)).alias("terms"))
+    tokens = docs.select("text", "lang", "source").mapInArrow(_terms, "lang string, source string, terms array<string>")
+    # Read twice: to find the vocabulary and to count.
+    tokens = materialize(tokens, "document_terms")
     # A vocabulary may not be empty: a term without a language is always in it.
     filler = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_docs, vocabSize=2**31 - 1)
@@ -72,7 +92,7 @@ def _with_shares(counts: DataFrame, groups: DataFrame, keys: list[str]) -> tuple
     ``counts`` with the share of each term."""
     totals = counts.groupBy(*keys).agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("used"))
     groups = groups.join(totals, keys, "left").withColumns({"total": F.coalesce("total", F.lit(0)), "used": F.coalesce("used", F.lit(0))})
-    groups = groups.withColumn("rest", F.when(F.col("terms") > 0, _share("0")))
+    groups = materialize(groups.withColumn("rest", F.when(F.col("terms") > 0, _share("0"))), "term_totals")
     return groups, counts.join(groups.drop("used"), keys).withColumn("p", _share("n"))
 
 
@@ -117,7 +137,7 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
     _, usual = _with_shares(whole, groups.select("lang", "terms").distinct(), ["lang"])
     shares = materialize(shares, "source_shares")
 
-    pairs = _pair_values(materialize(sized, "source_totals"), shares)
+    pairs = _pair_values(sized, shares)
     above = shares.join(usual.select("lang", "index", F.col("p").alias("q")), ["lang", "index"]).where("p > q")
     terms = above.join(vocabulary, ["lang", "index"]).select(*GROUP, F.col("term").alias("item"), F.expr(_apart("p", "q")).alias("value"))
     rank = F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item"))
