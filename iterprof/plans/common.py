@@ -13,6 +13,7 @@ states the same result over the same tables registered as views.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from iterprof.sources.tables import read_table, table_path
 
@@ -54,6 +55,17 @@ def lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "report_lines")
 
 
+def nightly_samples(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "nightly_samples")
+
+
+def nightly_files(spark: SparkSession, root: str) -> DataFrame:
+    """Listing of the nightly export tree, its paths below ``/exports`` like
+    those of any other tree."""
+    files = read_table(spark, root, "nightly_files")
+    return files.withColumn("path", F.regexp_replace("path", "^/nightly/", "/exports/"))
+
+
 def runs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "profile_runs")
 

@@ -30,8 +30,8 @@ from iterprof.operators.series import function_series, function_summary
 from iterprof.plans import common
 from iterprof.plans.common import PREAMBLE_SQL, skew_sql
 from iterprof.plans.report import profile_report as build_report
-from iterprof.plans.report import report_metrics
-from iterprof.plans.report_files import write_report_files
+from iterprof.plans.report import query_filter, report_metrics
+from iterprof.plans.report_files import write_all_groups
 from iterprof.sources.report_writer import materialize, scratch_dir
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,8 @@ def written_report(
     include: Sequence[str] = (),
 ) -> DataFrame:
     """Compute the report with the given options, write its files below
-    ``out`` and return its rows.
+    ``out`` and return its rows.  A complete group without records gets a file
+    with the header alone.
 
     Fails before any job if wall time is asked for and a tier column is
     missing.  Checks the file catalogue next and records every gap, repeated
@@ -78,13 +79,17 @@ def written_report(
         check_wall_inputs(common.stored_columns(spark, root, "hotspot_samples"), DEFAULT_WALL_DIVISORS)
     samples, files = _report_inputs(spark, root)
     _check_catalog(files, out)
+    groups = group_sizes(files)
+    if include:
+        groups = groups.where(query_filter(include))
+    groups = materialize(groups, "report_groups")
     report = build_report(
-        samples, files, METRIC_COLUMNS, wall_time=wall_time, drop_tiers=drop_tiers, include=include
+        samples, files, METRIC_COLUMNS, wall_time=wall_time, drop_tiers=drop_tiers, include=include, sizes=groups
     )
     # Materialised once in the shared checkpoint folder: both the files and
     # the returned rows read it instead of recomputing the report.
     report = materialize(report, "report_rows")
-    write_report_files(report, report_metrics(METRIC_COLUMNS, wall_time, drop_tiers), out)
+    write_all_groups(report, groups, report_metrics(METRIC_COLUMNS, wall_time, drop_tiers), out)
     return report
 
 

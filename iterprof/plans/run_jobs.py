@@ -10,6 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from iterprof.operators import overlaps
 from iterprof.operators import runs as R
 from iterprof.operators.catalog import group_sizes
 from iterprof.plans import common
@@ -34,6 +35,12 @@ def parse_run_names(spark: SparkSession, root: str) -> DataFrame:
     return R.parse_run_names(common.runs(spark, root))
 
 
+def frame_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Measured frames with the frames of other runs that ran on the same host
+    at the same time, and for how long; their durations are not to be trusted."""
+    return overlaps.frame_overlaps(common.runs(spark, root), common.frames(spark, root))
+
+
 def filter_queries(
     spark: SparkSession,
     root: str,

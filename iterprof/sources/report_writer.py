@@ -7,8 +7,9 @@ in parallel.  Dynamic partition overwrite replaces the folders of the groups
 being written and leaves every other group's output alone.
 
 Every field is quoted, so a function name that contains or ends with the
-delimiter reads back unchanged; NaN is written as ``NaN`` and nothing is
-rounded.
+delimiter, or has line breaks, reads back unchanged; NaN is written as ``NaN``
+and nothing is rounded.  NULL is an empty field; an empty name is written as
+``\\E`` (:func:`written_name`).
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from iterprof.names import GROUP_COLUMNS, REPORT_DELIMITER
@@ -63,9 +65,28 @@ def csv_options(sep: str = REPORT_DELIMITER) -> dict[str, str]:
         # Names differing only in blanks are different functions.
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        # Names may hold line breaks; without a fixed line end, reading would
+        # guess one.
+        "multiLine": "true",
+        "lineSep": "\n",
     }
 
 
+# Stands for an empty name.  A name that reads like it gets one more backslash.
+EMPTY_NAME = "\\E"
+LIKE_EMPTY = r"^\\+E$"
+
+
+def written_name(name: Column) -> Column:
+    """``name`` as a report file holds it: empty names differ from NULL."""
+    return F.when(name == "", F.lit(EMPTY_NAME)).when(name.rlike(LIKE_EMPTY), F.concat(F.lit("\\"), name)).otherwise(name)
+
+
+def read_name(written: Column) -> Column:
+    """The inverse of :func:`written_name`."""
+    return F.when(written == EMPTY_NAME, F.lit("")).when(written.rlike(LIKE_EMPTY), F.substr(written, F.lit(2))).otherwise(written)
+
+
 def write_group_files(
     report: DataFrame,
     out: str,

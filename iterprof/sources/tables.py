@@ -35,6 +35,8 @@ TABLE_SCHEMAS = {
     "duration_s DOUBLE",
     "query_filters": "list_name STRING, query STRING, mode STRING",
 }
+TABLE_SCHEMAS["nightly_files"] = TABLE_SCHEMAS["report_files"]
+TABLE_SCHEMAS["nightly_samples"] = TABLE_SCHEMAS["hotspot_samples"]
 
 
 def table_path(root: str, name: str) -> str:
