@@ -100,8 +100,10 @@ def format_trees(replies: DataFrame, branches: int = 1) -> DataFrame:
     repeat a (tree, node) pair count once.  An empty table gives no rows.
     """
     replies = materialize(replies.dropDuplicates(["tree", "node"]), "replies")
-    nodes = leaf_paths(replies).join(replies.drop("parent"), ["tree", "node"])
-    if replies.groupBy("tree", "parent").count().where("count > 1").isEmpty():
+    paths = leaf_paths(replies)
+    nodes = paths.join(replies.drop("parent"), ["tree", "node"])
+    # Where every tree has a single path there is nothing to rank.
+    if paths.where("steps = 0").groupBy("tree").count().where("count > 1").isEmpty():
         ranked = nodes.withColumn("rank", F.lit(1))
     else:
         scores = nodes.groupBy("tree", "leaf").agg(F.sum(F.coalesce("score", F.lit(0))).alias("total"))

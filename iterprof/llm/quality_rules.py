@@ -38,8 +38,6 @@ MEASURES = {
     "dup_lines": "n_dup_lines / n_lines",
 }
 BINS = 32
-MAX_RULES = 8
-MAX_TESTS = 3
 # A rule must be right this often on documents held back from its growth.
 MIN_PRECISION = 0.9
 MIN_COVERED = 5
@@ -90,14 +88,14 @@ def repeated_words(words: Column, width: int = WINDOW) -> Column:
 
 def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Statistics of every whole text, one row per row of ``docs``: ``key``,
-    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_marks,
+    text_id (a hash of the text), n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_marks,
     n_lines and n_distinct_words.
 
     Words are runs of anything but blanks, tabs and line ends.  Null texts
     have no words and all zeros.
     """
     t = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(key), t.alias("t"), F.btrim(t, F.lit(SPACE)).alias("core"))
+    rows = docs.select(F.col(key), F.xxhash64(text).alias("text_id"), t.alias("t"), F.btrim(t, F.lit(SPACE)).alias("core"))
     words = F.when(F.col("core") == "", F.array().cast("array<string>")).otherwise(F.split("core", "[ \\x09-\\x0D]+"))
     lines = F.filter(F.split("t", "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
     # Every word but the last is followed by white space.
@@ -110,6 +108,7 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
     s = rows.select(
         key,
+        "text_id",
         let(words, lambda w: let(lines, lambda l: counts(w, l))).alias("s"),
         F.length(F.translate("core", SPACE, "")).alias("word_chars"),
         count_chars(F.col("core"), SYMBOLS).alias("n_symbols"),
@@ -117,7 +116,7 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_marks", "n_lines", "n_distinct_words")
     own = {"word_chars", "n_symbols", "n_marks"}
-    return s.select(key, *[F.col(n if n in own else f"s.{n}").cast("long").alias(n) for n in names])
+    return s.select(key, "text_id", *[F.col(n if n in own else f"s.{n}").cast("long").alias(n) for n in names])
 
 
 def base_failed() -> Column:
@@ -250,15 +249,16 @@ def learn_rules(labelled: DataFrame) -> list[Rule]:
     """Learn a decision list from ``labelled``: statistics of documents with a
     boolean ``good`` and a number ``fold`` from 0 to 2; fold 0 is held back.
 
-    Learning ends when no further rule is precise enough, or after
-    ``MAX_RULES`` rules; without labels of both kinds the list is empty.
+    Learning ends when no further rule is precise enough.  Every rule covers
+    documents that are then set aside, so it always ends; without labels of
+    both kinds the list is empty.
     """
     limits = _limits(labelled)
     rules: list[Rule] = []
-    while len(rules) < MAX_RULES:
+    while True:
         rest = labelled.where(rejected_by(rules).isNull())
         grown, tests, good = rest.where("fold != 0"), [], 1
-        while good and len(tests) < MAX_TESTS:
+        while good:
             test, good = _best_test(_counts(grown, limits), limits)
             if test is None:
                 break
@@ -267,9 +267,8 @@ def learn_rules(labelled: DataFrame) -> list[Rule]:
             grown = grown.where(test.column())
         rule = _pruned(tests, rest.where("fold = 0")) if tests else None
         if rule is None:
-            break
+            return rules
         rules.append(rule)
-    return rules
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -299,9 +298,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that the rules reject, all columns
-    unchanged.  Rows without a doc_id cannot be told apart and stay."""
-    rejected = judge_documents(docs, labels).where("not kept").select("doc_id").distinct()
+    unchanged.  The verdict hangs on the text alone, so a row goes by its id and
+    text: of two texts with one id only the poor one goes."""
+    rejected = judge_documents(docs, labels).where("not kept").select("doc_id", "text_id").distinct()
     # Written first, so that Spark knows its size and, where it is small,
     # leaves the texts where they are.
     rejected = materialize(rejected, "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    same = docs["doc_id"].eqNullSafe(rejected["doc_id"]) & (F.xxhash64(docs["text"]) == rejected["text_id"])
+    return docs.join(rejected, same, "left_anti")

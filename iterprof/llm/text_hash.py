@@ -37,8 +37,8 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 def _stretches(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
     """(first text, last text + 1, start, end) of at most ``CHUNK`` bytes each.
-    A longer text is cut at its gaps; a single word longer than a chunk is
-    cut at the chunk's end, alike wherever the word occurs."""
+    A longer text is cut at its gaps, and within a word only if that alone is
+    longer than a chunk."""
     text, n = 0, len(offsets) - 1
     while text < n:
         last = int(np.searchsorted(offsets, offsets[text] + CHUNK, "right")) - 1
@@ -64,6 +64,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     counts, found = np.zeros(len(texts) + 1, np.int64), []
+    unfinished = 0  # bytes so far of a word that goes on in the next stretch
     for first, last, start, end in _stretches(data, offsets):
         part = data[start:end]
         ends = np.clip(offsets[first : last + 1], start, end) - start
@@ -77,9 +78,18 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         s, e = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_seeds[part] * _POWER[: len(part)], out=sums[1:])
-        found.append(mixed((sums[e] - sums[s]) * _INVERSE[s]))
+        hashes = (sums[e] - sums[s]) * _INVERSE[s]
         counts[first + 1 : last + 1] += np.diff(np.searchsorted(s, ends))
-    return np.concatenate(found) if found else np.empty(0, np.uint64), np.cumsum(counts)
+        size = len(part) if unfinished else 0
+        if unfinished:
+            whole = int(found[-1][-1]) + int(hashes[0]) * pow(_BASE, unfinished, 2**64)
+            found[-1][-1], hashes = whole % 2**64, hashes[1:]
+            counts[last] -= 1
+        goes_on = end < offsets[last] and word[-1] and not GAP[data[end]]
+        unfinished = (unfinished + size or len(part)) if goes_on else 0
+        if len(hashes):
+            found.append(hashes)
+    return mixed(np.concatenate(found)) if found else np.empty(0, np.uint64), np.cumsum(counts)
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
