@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from iterprof.llm import bpe_codec, mixing, near_copies, quality_rules
 from iterprof.sources.report_writer import materialize
@@ -32,8 +33,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every text into token ids: doc_id, ids."""
-    return bpe_codec.encode_texts(docs, os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken")
+    """Turn every text into token ids: doc_id, part, row, ids.
+
+    The mixture is the order in which the stage before wrote its files, which
+    Spark does not keep when it reads them.  ``part`` and ``row`` hold each
+    document's place: sorted by both, the result is the mixture."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-([0-9]+)", 1).cast("int")
+    place = F.struct("doc_id", part, "_metadata.row_index").cast("struct<doc_id:bigint,part:int,row:bigint>")
+    placed = docs.select(place.alias("place"), "text")
+    encoded = bpe_codec.encode_texts(placed, os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken", key="place")
+    return encoded.select("place.*", "ids")
 
 
 STAGES = [
