@@ -28,6 +28,9 @@ G = ["campaign", "query", "test_id"]
 # equal up to floating-point noise count as ties and fall back to the name.
 RANK_DECIMALS = 9
 
+# Relative error that summing may leave in an average.
+NOISE = 1e-13
+
 
 def _cpu_series(spark: SparkSession, root: str):
     samples, files = common.samples(spark, root), common.files(spark, root)
@@ -64,7 +67,7 @@ def skewed_functions(
     totals, sizes = _cpu_series(spark, root)
     s = function_summary(totals.where(F.col("function_full").isNotNull()), sizes, ["cpu_time"])
     cand = s.where(
-        (F.round("avg_cpu_time", RANK_DECIMALS) > F.lit(min_avg_cpu)) & ~F.isnan("skew_cpu_time")
+        (F.col("avg_cpu_time") > F.lit(min_avg_cpu * (1 + NOISE))) & ~F.isnan("skew_cpu_time")
     )
     ranked = top_k(
         cand, G, [F.round("skew_cpu_time", RANK_DECIMALS).desc(), F.col("function_full").asc()], k
@@ -314,7 +317,7 @@ f AS (
 ),
 r AS (
   SELECT *, row_number() OVER (PARTITION BY campaign, query, test_id ORDER BY round(skew_cpu_time, 9) DESC, function_full) AS rank
-  FROM f WHERE round(avg_cpu_time, 9) > 0.05 AND NOT isnan(skew_cpu_time)
+  FROM f WHERE avg_cpu_time > 0.05 * (1 + 1e-13) AND NOT isnan(skew_cpu_time)
 )
 SELECT campaign, query, test_id, CAST(rank AS INT) AS rank, function_full, avg_cpu_time, skew_cpu_time FROM r WHERE rank <= 10
 """
