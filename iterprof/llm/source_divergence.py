@@ -58,6 +58,22 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([lang.cast(pa.string()), source.cast(pa.string()), terms], [*GROUP, "terms"])
 
 
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum of the vectors of each (lang, source) within a batch."""
+    for batch in batches:
+        lang, source = (batch.column(c).dictionary_encode() for c in GROUP)
+        group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+        index = batch.column("indices").flatten().to_numpy()
+        width = int(index.max(initial=0)) + 1
+        keys = np.repeat(group, batch.column("indices").value_lengths().to_numpy()) * width + index
+        found, place = np.unique(keys, return_inverse=True)
+        total = np.bincount(place, batch.column("values").flatten().to_numpy(), len(found)).astype(np.int64)
+        group, index = np.divmod(found, width)
+        of = np.divmod(group, max(1, len(source.dictionary)))
+        names = [c.dictionary.take(pa.array(at)) for c, at in zip((lang, source), of)]
+        yield pa.RecordBatch.from_arrays([*names, pa.array(index.astype(np.int32)), pa.array(total)], [*GROUP, "index", "n"])
+
+
 def document_vectors(docs: DataFrame, min_docs: int = MIN_DOCS) -> tuple[DataFrame, DataFrame]:
     """Sparse term counts of every row of ``docs (text, lang, source)``, as
     (lang, source, indices, values), and the vocabulary as (index, lang, term)."""
@@ -127,9 +143,8 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_
     documents has distances of 0 and no terms.
     """
     vectors, vocabulary = document_vectors(docs, min_docs)
-    each = vectors.select(*GROUP, F.explode(F.arrays_zip("indices", "values")).alias("e"))
-    counts = each.groupBy(*GROUP, F.col("e.indices").alias("index")).agg(F.sum(F.col("e.values").cast("long")).alias("n"))
-    counts = materialize(counts, "source_terms")
+    partial = vectors.mapInArrow(_sums, "lang string, source string, index int, n long")
+    counts = materialize(partial.groupBy(*GROUP, "index").agg(F.sum("n").alias("n")), "source_terms")
     groups = vectors.select(*GROUP).distinct().join(vocabulary.groupBy("lang").agg(F.count(F.lit(1)).alias("terms")), "lang", "left")
     groups = materialize(groups.withColumn("terms", F.coalesce("terms", F.lit(0))), "sources")
     sized, shares = _with_shares(counts, groups, GROUP)
