@@ -40,6 +40,8 @@ TOP_TERMS = 10
 LETTERS = np.arange(256, dtype=np.uint8)
 LETTERS[65:91] += 32
 LETTERS[[*range(65), *range(91, 97), *range(123, 128)]] = 32
+# Texts split at once; their words take several times the space of the texts.
+BATCH_TEXTS = 1000
 # Parts a term from its language; no term contains it.
 MARK = "\0"
 GROUP = ["lang", "source"]
@@ -48,14 +50,20 @@ VECTORS = "lang string, source string, counts struct<type:tinyint,size:int,indic
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, lang, source = (batch.column(c).cast(pa.large_string()).fill_null("") for c in ("text", "lang", "source"))
-        _, offsets, data = texts.buffers()
-        folded = pa.py_buffer(LETTERS[np.frombuffer(data or b"", np.uint8)])
-        words, starts = split_words(pa.LargeStringArray.from_buffers(len(texts), offsets, folded, offset=texts.offset))
-        of = pa.array(np.repeat(np.arange(len(texts)), np.diff(starts)))
-        named = pc.binary_join_element_wise(lang.take(of), words, pa.scalar(MARK, pa.large_string()))
-        terms = pa.ListArray.from_arrays(starts.astype(np.int32), named.cast(pa.string()))
-        yield pa.RecordBatch.from_arrays([lang.cast(pa.string()), source.cast(pa.string()), terms], [*GROUP, "terms"])
+        for start in range(0, batch.num_rows, BATCH_TEXTS):
+            yield _terms_of(batch.slice(start, BATCH_TEXTS))
+
+
+def _terms_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+    texts, lang, source = (batch.column(c).cast(pa.large_string()).fill_null("") for c in ("text", "lang", "source"))
+    places = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[places[0] : places[-1]]
+    folded = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(places - places[0]), pa.py_buffer(LETTERS[data]))
+    words, starts = split_words(folded)
+    of = pa.array(np.repeat(np.arange(len(texts)), np.diff(starts)))
+    named = pc.binary_join_element_wise(lang.take(of), words, pa.scalar(MARK, pa.large_string()))
+    terms = pa.ListArray.from_arrays(starts.astype(np.int32), named.cast(pa.string()))
+    return pa.RecordBatch.from_arrays([lang.cast(pa.string()), source.cast(pa.string()), terms], [*GROUP, "terms"])
 
 
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from iterprof.llm import periodic_runs
 
@@ -51,10 +52,9 @@ def test_runs_equal_every_lag_compared():
         assert list(zip(start, end - start, period)) == want
 
 
-def test_texts_collapse_and_read_back(spark, monkeypatch):
+def test_texts_collapse_and_read_back(spark):
     rng = random.Random(8)
     texts = [" \t".join(made_up_words(rng)) + "\n" for _ in range(60)] + ["a B " * 30 + "a b", "é\x85\xa0 " * 20, " ", "", None, "x " * 300_000]
-    monkeypatch.setattr(periodic_runs, "CHUNK", 2000)
     rows = [(i if i % 9 else None, t, 1, "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, DOCS).coalesce(1)
     for (key, text, *_), r in zip(rows, periodic_runs.periodic_runs(docs).collect()):
@@ -75,3 +75,12 @@ def test_digests(spark):
     assert first.collapsed_sha256 == hashlib.sha256(b"q a b c z").hexdigest()
     nothing = hashlib.sha256(b"").hexdigest()
     assert tuple(none) == (2, 0, None, None, None, None, nothing, nothing)
+
+
+def test_texts_may_be_handled_in_small_chunks(monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(made_up_words(rng)) for _ in range(40)] + [None, ""]
+    batch = pa.record_batch({"key": list(range(42)), "text": texts})
+    whole = pa.Table.from_batches(periodic_runs._describe([batch])).to_pylist()
+    monkeypatch.setattr(periodic_runs, "CHUNK", 100)
+    assert pa.Table.from_batches(periodic_runs._describe([batch])).to_pylist() == whole

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from iterprof.llm import source_divergence
@@ -51,3 +52,12 @@ def test_no_term_in_enough_documents(spark):
     docs = spark.createDataFrame([("a b", "en", "x", 1, 1), ("a", "en", "y", 1, 1)], DOCS)
     assert {tuple(r) for r in source_divergence.source_divergence(docs).collect()} == {("en", "x", "pair", "y", 0, 1), ("en", "y", "pair", "x", 0, 1)}
     assert source_divergence.source_divergence(docs.where(F.lit(False))).isEmpty()
+
+
+def test_texts_may_be_split_in_small_batches(monkeypatch):
+    texts = ["Ab c-d", None, "", "é f", "g"] * 3
+    batch = pa.record_batch({"text": texts, "lang": ["en", None, "de"] * 5, "source": ["s"] * 15})
+    whole = pa.Table.from_batches(source_divergence._terms([batch])).to_pylist()
+    monkeypatch.setattr(source_divergence, "BATCH_TEXTS", 2)
+    assert pa.Table.from_batches(source_divergence._terms([batch])).to_pylist() == whole
+    assert whole[0]["terms"] == ["en\0ab", "en\0c", "en\0d"]
