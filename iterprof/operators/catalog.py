@@ -113,9 +113,10 @@ def group_sizes(files: DataFrame) -> DataFrame:
     )
 
 
-def canonical_group_files(files: DataFrame) -> DataFrame:
+def canonical_group_files(files: DataFrame, *more: str) -> DataFrame:
     """Canonical iteration files of every group folder, complete or not:
-    ``path, campaign, query, test_id, iteration, length, modified_at``."""
+    ``path, campaign, query, test_id, iteration, length, modified_at`` and any
+    ``more`` columns of the listing."""
     parts = path_parts("path")
     return (
         files.where(in_group_folder("path"))
@@ -127,6 +128,7 @@ def canonical_group_files(files: DataFrame) -> DataFrame:
             canonical_iteration_of(parts["file_name"]).alias("iteration"),
             "length",
             "modified_at",
+            *more,
         )
         .where(F.col("iteration").isNotNull())
     )

@@ -33,6 +33,11 @@ def function_family(name: Column | str) -> Column:
     return F.regexp_replace(name, RUNNING_NUMBER, r"\$$1#")
 
 
+def campaign_date() -> list[Column]:
+    """Year, month and day that a campaign's name starts with, to order by."""
+    return [F.try_element_at(F.split("campaign", "_"), F.lit(i)).try_cast("int") for i in (1, 2, 3)]
+
+
 def _campaign_costs(samples: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """CPU seconds of each named function in each complete group, and the
     iterations of each campaign and query (``runs``)."""
@@ -77,8 +82,7 @@ def campaign_change_points(spark: SparkSession, root: str) -> DataFrame:
     the function is absent; its length is the number of campaigns.
     """
     costs, runs = _campaign_costs(common.nightly_samples(spark, root), common.nightly_files(spark, root))
-    date = [F.try_element_at(F.split("campaign", "_"), F.lit(i)).try_cast("int") for i in (1, 2, 3)]
-    by_date = Window.partitionBy("query").orderBy(*date, "campaign")
+    by_date = Window.partitionBy("query").orderBy(*campaign_date(), "campaign")
     runs = runs.withColumn("at", F.row_number().over(by_date) - 1).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("query")))
     runs = materialize(runs, "campaign_order")
     per_campaign = costs.groupBy("query", "campaign", "function_full").agg(F.coalesce(F.sum("cpu_time"), F.lit(0.0)).alias("cpu_time"))
