@@ -7,7 +7,8 @@ vectors in the order of their bounds, and stops when the k-th best score
 found beats every remaining bound.  The answer is the exact top k.
 
 Every block of vectors meets every block of queries; each pair gives at most
-k rows per query, and a ranking over those gives the result.
+k rows per query, and a ranking over those gives the result.  Blocks of vectors
+are dealt out to slots and moved once; queries are copied once per slot.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ TOP_K = 5
 QUERY_EVERY = 50
 BLOCK_ROWS = 4096
 QUERY_ROWS = 256
+# Blocks of vectors in a slot, once there are enough for MIN_SLOTS slots.
+SLOT_BLOCKS = 16
+MIN_SLOTS = 64
 CELLS = 256
 
 BLOCKS = "dims int, block long, ids binary, vectors binary, cells binary, low binary, width binary"
@@ -142,10 +146,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     packed = vectors.mapInPandas(_vector_blocks, BLOCKS).withColumn("block", F.monotonically_increasing_id())
     blocks = materialize(packed, "vector_blocks")
     asked = queries.dropDuplicates(["id"]).mapInPandas(_query_blocks, QUERIES)
-    # Queries are the small side: each block of them goes to every block of
-    # vectors of the same length.
-    meets = asked.join(blocks.select("dims", "block"), "dims")
-    pairs = meets.join(blocks, ["dims", "block"])
+    n = blocks.count()
+    slots = max(1, min(n, max(MIN_SLOTS, n // SLOT_BLOCKS)))
+    dealt = blocks.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)).cast("int"))
+    copies = asked.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+    pairs = copies.join(dealt, ["dims", "slot"])
     near = pairs.mapInPandas(lambda frames: _search(frames, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
