@@ -93,9 +93,12 @@ HLL_LG_K = 14
 
 def approx_distinct_functions(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct functions per campaign and query from mergeable
-    HyperLogLog sketches, built partially on every map task."""
-    cur = S.current_records(common.samples(spark, root))
-    return cur.groupBy("campaign", "query").agg(
+    HyperLogLog sketches, built partially on every map task.  They take in each
+    name once per file, not once per record."""
+    samples = common.samples(spark, root)
+    names = samples.select("path", "batch_id", "campaign", "query", "function_full").distinct()
+    current = names.join(S.latest_batches(samples), ["path", "batch_id"], "left_semi")
+    return current.groupBy("campaign", "query").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("function_full", HLL_LG_K)).alias("functions")
     )
 

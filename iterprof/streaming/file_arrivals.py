@@ -28,15 +28,15 @@ def file_arrivals(listing: DataFrame) -> DataFrame:
 def track_file_arrivals(
     listing_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Run :func:`file_arrivals` and keep ``out`` holding the full current
-    result (replaced after each micro-batch)."""
+    """Run :func:`file_arrivals` and add what each micro-batch changed to
+    ``out``, in a folder of its own that a repeated micro-batch replaces."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
 
     writer = (
         file_arrivals(listing_stream)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
     )
@@ -47,7 +47,9 @@ def track_file_arrivals(
 def arrivals(spark: SparkSession, out: str) -> DataFrame:
     """Per group folder: how many files have arrived, the highest iteration
     and when the last file was written."""
-    return spark.read.parquet(out).groupBy(*G).agg(
+    # A file written again appears once for each micro-batch that brought it.
+    files = spark.read.parquet(out).groupBy(*G, "path", "iteration").agg(F.max("modified_at").alias("modified_at"))
+    return files.groupBy(*G).agg(
         F.count("*").alias("files"),
         F.max("iteration").cast("int").alias("max_iteration"),
         F.max("modified_at").alias("last_modified"),
