@@ -150,7 +150,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     slots = max(1, min(n, max(MIN_SLOTS, n // SLOT_BLOCKS)))
     dealt = blocks.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)).cast("int"))
     copies = asked.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    pairs = copies.join(dealt, ["dims", "slot"])
+    # Without the hint, Spark takes the copies for as small as the queries and
+    # gathers all of them on the driver for a broadcast.
+    pairs = copies.hint("merge").join(dealt, ["dims", "slot"])
     near = pairs.mapInPandas(lambda frames: _search(frames, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
