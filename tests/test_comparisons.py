@@ -8,6 +8,7 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -152,6 +153,16 @@ def test_change_points_are_the_best_of_all():
     assert change_points(np.array([steps])) == [[10, 20]]
 
 
+def test_change_points_of_long_series_need_little_memory():
+    series = np.random.default_rng(3).random((2000, 120))
+    tracemalloc.start()
+    found = change_points(series)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(series) and peak < 64e6
+    assert found[-9:] == change_points(series[-9:])
+
+
 def test_campaign_changes_equal_all_cuts_tried(spark, sf001):
     sizes, current = tables(sf001, ("nightly_files", "nightly_samples"))
     runs, cost = defaultdict(Counter), defaultdict(Counter)
