@@ -36,6 +36,14 @@ def test_report_plan_has_no_python_and_fixed_shuffles(spark):
     assert exchanges(small) == exchanges(large)
 
 
+def test_records_of_other_groups_are_left_out_before_summing(spark):
+    samples = sample_rows(spark, [{"query": q, "iteration": 1, "function_full": "f()", "cpu_time": 2.0} for q in ("q1", "q2")])
+    sizes = spark.createDataFrame([(r.campaign, r.query, r.test_id, 1) for r in samples.where("query = 'q1'").collect()], "campaign string, query string, test_id int, n int")
+    report = profile_report(samples, listing_df(spark, []), ["cpu_time"], sizes=sizes)
+    assert [(r.query, r.avg_cpu_time) for r in report.collect()] == [("q1", 2.0)]
+    assert re.search(r"Join LeftSemi, [^\n]*campaign", report._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     df = report_jobs.function_stats(spark, sf001)
     plan = plan_of(df)
