@@ -57,3 +57,10 @@ def test_frame_filter_is_pushed_to_the_scan(spark, sf001):
     plan = plan_of(sample_jobs.filter_frames(spark, sf001, query="q5", iteration=2))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(query,q5\)", plan)
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(iteration,2\)", plan)
+
+
+def test_report_shuffles_records_once(spark):
+    # Joins with the group sizes are broadcast; only records cross a shuffle
+    # that knows the function.
+    by_function = re.findall(r"Exchange hashpartitioning\([^)]*function_full[^)]*\)", plan_of(_report(spark, 3)).split("Initial Plan")[-1])
+    assert len(by_function) == 1
