@@ -35,8 +35,10 @@ from iterprof.operators.joins import join_small
 from iterprof.operators.samples import TOTAL_KEYS
 
 def _overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Replace the folders of ``df``, one file in each: if every task wrote to
+    every folder, files would grow with tasks times folders."""
     (
-        df.write.mode("overwrite")
+        df.repartition(*by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(path)
