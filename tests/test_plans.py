@@ -64,3 +64,15 @@ def test_report_shuffles_records_once(spark):
     # that knows the function.
     by_function = re.findall(r"Exchange hashpartitioning\([^)]*function_full[^)]*\)", plan_of(_report(spark, 3)).split("Initial Plan")[-1])
     assert len(by_function) == 1
+
+
+def test_whole_groups_are_written_without_another_shuffle(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    samples = sample_rows(spark, [{"query": "q1", "iteration": 1, "function_full": "f()", "cpu_time": 2.0}])
+    report = profile_report(samples, listing_df(spark, [report_path(C, "q1", 0, 1)]), ["cpu_time"], whole_groups=True)
+    group = Window.partitionBy("campaign", "query", "test_id").orderBy("function_full")
+    plan = plan_of(report.withColumn("place", F.row_number().over(group))).split("Initial Plan")[-1]
+    assert len(re.findall(r"REPARTITION_BY_COL", plan)) == 1
+    assert not re.search(r"Exchange hashpartitioning\([^)]*function_full", plan)
