@@ -30,8 +30,8 @@ from iterprof.operators.series import function_series, function_summary
 from iterprof.plans import common
 from iterprof.plans.common import PREAMBLE_SQL, skew_sql
 from iterprof.plans.report import profile_report as build_report
-from iterprof.plans.report import query_filter, report_metrics
-from iterprof.plans.report_files import write_all_groups
+from iterprof.plans.report import query_filter, report_metrics, widest_group
+from iterprof.plans.report_files import read_all_groups, write_all_groups
 from iterprof.sources.report_writer import materialize, scratch_dir
 
 log = logging.getLogger(__name__)
@@ -66,9 +66,12 @@ def written_report(
     wall_time: bool = False,
     drop_tiers: bool = False,
     include: Sequence[str] = (),
+    every_key: bool = False,
 ) -> DataFrame:
     """Compute the report with the given options, write its files below
-    ``out`` and return its rows.  A complete group without records gets a file
+    ``out`` and return its rows, read back from the files.  These do not tell the
+    iteration of nameless rows; with ``every_key`` the rows are stored once more,
+    with all their keys.  A complete group without records gets a file
     with the header alone.
 
     Fails before any job if wall time is asked for and a tier column is
@@ -83,14 +86,13 @@ def written_report(
     if include:
         groups = groups.where(query_filter(include))
     groups = materialize(groups, "report_groups")
-    report = build_report(
-        samples, files, METRIC_COLUMNS, wall_time=wall_time, drop_tiers=drop_tiers, include=include, sizes=groups
-    )
-    # Materialised once in the shared checkpoint folder: both the files and
-    # the returned rows read it instead of recomputing the report.
-    report = materialize(report, "report_rows")
-    write_all_groups(report, groups, report_metrics(METRIC_COLUMNS, wall_time, drop_tiers), out)
-    return report
+    metrics, width = report_metrics(METRIC_COLUMNS, wall_time, drop_tiers), widest_group(groups)
+    options = {"wall_time": wall_time, "drop_tiers": drop_tiers, "include": include, "sizes": groups}
+    report = build_report(samples, files, METRIC_COLUMNS, whole_groups=not every_key, **options)
+    if every_key:
+        report = materialize(report, "report_rows")
+    write_all_groups(report, groups, metrics, out, width)
+    return report if every_key else read_all_groups(spark, groups, metrics, out, width)
 
 
 def profile_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -154,7 +156,7 @@ def configured_report(
         report = report.orderBy(*[F.col(c).asc_nulls_first() for c in KEY]).limit(20)
         report.printSchema()
     else:
-        report = written_report(spark, root, out or scratch_dir(spark, "configured_report"), **options)
+        report = written_report(spark, root, out or scratch_dir(spark, "configured_report"), every_key=True, **options)
     rows = [
         F.struct(
             F.lit(WIDE_METRIC[m]).alias("metric"),
