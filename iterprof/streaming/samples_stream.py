@@ -34,11 +34,12 @@ from iterprof.names import METRIC_COLUMNS
 from iterprof.operators.joins import join_small
 from iterprof.operators.samples import TOTAL_KEYS
 
-def _overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], dealt: bool = False) -> None:
     """Replace the folders of ``df``, one file in each: if every task wrote to
-    every folder, files would grow with tasks times folders."""
+    every folder, files would grow with tasks times folders.  Rows ``dealt`` out by
+    folder already are not shuffled again."""
     (
-        df.repartition(*by).write.mode("overwrite")
+        (df if dealt else df.repartition(*by)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(path)
@@ -78,20 +79,22 @@ def current_view(spark: SparkSession, state: str, where: Column | None = None) -
     return join_small(log, keys, ["path", "batch_id"], "left_semi")
 
 
+def _logged(batch: DataFrame, shape: Callable[[DataFrame], DataFrame], epoch: int) -> DataFrame:
+    """What the log gets of a micro-batch.  Rows are shuffled once, by folder;
+    sums by file and function need no more."""
+    return shape(batch.repartition("campaign", "query")).withColumn("epoch", F.lit(epoch).cast("bigint"))
+
+
 def _sink(state: str, shape: Callable[[DataFrame], DataFrame], after=None):
     def handle(batch: DataFrame, epoch: int) -> None:
-        # Kept while it is handled, so that its files are read once.
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            logged = shape(batch).withColumn("epoch", F.lit(epoch).cast("bigint"))
-            _overwrite_partitions(logged, f"{state}/log", ["campaign", "query", "epoch"])
-            record_loads(batch, state, epoch)
-            if after is not None:
-                after(batch, epoch)
-        finally:
-            batch.unpersist()
+        # Each step reads the few columns it needs, which costs less than
+        # keeping the whole micro-batch.
+        if batch.isEmpty():
+            return
+        _overwrite_partitions(_logged(batch, shape, epoch), f"{state}/log", ["campaign", "query", "epoch"], dealt=True)
+        record_loads(batch, state, epoch)
+        if after is not None:
+            after(batch, epoch)
 
     return handle
 
